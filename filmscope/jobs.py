@@ -9,11 +9,13 @@ is to produce a table, the write to the session's shared workspace.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from filmscope.plans import cleaning, finance, genres, inputs, ratings, shorts, volume
+from filmscope.plans import cleaning, finance, genres, inputs, rating_model, ratings, shorts, updates, volume
 from filmscope.sources import catalog
 from filmscope.sources.csv_io import export_films_csv as _export_csv
-from filmscope.sources.workspace import materialize, workspace_path
+from filmscope.sources.workspace import materialize, workspace_path, write_table
+from filmscope.streaming import catalog_stream, changelog, feeds
 
 
 def _raw(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -220,3 +222,163 @@ def rating_tone_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_people_by_decade(spark: SparkSession, source_dir: str) -> DataFrame:
     return ratings.approx_distinct_people_by_decade(films(spark, source_dir))
+
+
+# --- change feed and rating captures ------------------------------------------------
+
+
+def apply_title_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Winning change per title; the films table with the changes applied is written too."""
+    updates_plan = updates.update_winners(catalog.read_title_updates(spark, source_dir))
+    winners = materialize(updates_plan, workspace_path(spark, "title_winners"))
+    write_table(updates.films_after_updates(films(spark, source_dir), winners), workspace_path(spark, "films_updated"))
+    return updates.with_catalog_membership(winners, _raw(spark, source_dir, ["id"]))
+
+
+def latest_rating_per_title(spark: SparkSession, source_dir: str) -> DataFrame:
+    return updates.latest_rating_per_title(catalog.read_rating_snapshots(spark, source_dir))
+
+
+def films_with_latest_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    latest = updates.latest_rating_per_title(catalog.read_rating_snapshots(spark, source_dir))
+    return updates.films_with_latest_ratings(films(spark, source_dir), latest)
+
+
+# --- rating model ---------------------------------------------------------------------
+
+
+def _rated(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inputs.rated(films(spark, source_dir))
+
+
+def person_reputation_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rating_model.person_reputation_scores(rating_model.base_features(_rated(spark, source_dir)))
+
+
+def genre_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rating_model.genre_vocabulary(_rated(spark, source_dir))
+
+
+def feature_medians(spark: SparkSession, source_dir: str) -> DataFrame:
+    rated = _rated(spark, source_dir)
+    base = rating_model.base_features(rated)
+    scores = rating_model.person_reputation_scores(base)
+    defaults = {r["role"]: r["score"] for r in scores.filter("name IS NULL").collect()}
+    return rating_model.feature_medians(rating_model._attach_scores(base, scores, defaults))
+
+
+def rating_split_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rating_model.rating_split_assignment(_rated(spark, source_dir))
+
+
+def rating_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model input in long form; the wide feature table is also written for training."""
+    rated = _rated(spark, source_dir)
+    fit, scores = rating_model.fit_features(rated)
+    table = materialize(rating_model.feature_table(rated, fit, scores), workspace_path(spark, "rating_features"))
+    return rating_model.rating_features_long(table, fit)
+
+
+def _trained(spark: SparkSession, source_dir: str, params: rating_model.BoostingParams | None = None):
+    rated = _rated(spark, source_dir)
+    trained = rating_model.fit_or_load(
+        spark, rated, workspace_path(spark, "rating_models"), params or rating_model.BoostingParams()
+    )
+    return rated, trained
+
+
+def _held_out_predictions(spark: SparkSession, source_dir: str, params=None) -> tuple[DataFrame, object, DataFrame]:
+    rated, trained = _trained(spark, source_dir, params)
+    table = rating_model.feature_table(rated, trained.fit, trained.scores)
+    scored = rating_model.predictions(trained.model, table.filter(rating_model.split_flag()))
+    return rated, trained, scored
+
+
+def rating_model_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    rated, trained, scored = _held_out_predictions(spark, source_dir)
+    n_features = len(trained.fit.feature_names)
+    sides = rated.agg(
+        F.count_if(~rating_model.split_flag()).alias("n_train"), F.count_if(rating_model.split_flag()).alias("n_test")
+    )
+    m = rating_model.regression_metrics(scored)
+    return _metrics_row(spark, n_features, sides, m)
+
+
+def _metrics_row(spark: SparkSession, n_features: int, sides: DataFrame, m: DataFrame) -> DataFrame:
+    s, r = sides.first(), m.first()
+    return spark.createDataFrame(
+        [(n_features, s["n_train"], s["n_test"], r["rmse"], r["r2"])],
+        "n_features int, n_train bigint, n_test bigint, rmse double, r2 double",
+    )
+
+
+def rating_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, trained = _trained(spark, source_dir)
+    top = rating_model.feature_importance(trained.model, trained.fit.feature_names, 20)
+    return spark.createDataFrame(top, "feature string, importance double, rank int")
+
+
+def actual_vs_predicted(spark: SparkSession, source_dir: str) -> DataFrame:
+    rated, _, scored = _held_out_predictions(spark, source_dir)
+    lo, hi = rated.agg(F.min("rating"), F.max("rating")).first()
+    return scored.select(
+        "id",
+        F.col("label").alias("actual"),
+        "predicted",
+        F.lit(lo).cast("double").alias("label_min"),
+        F.lit(hi).cast("double").alias("label_max"),
+    )
+
+
+def score_catalog_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predict a rating for every film with the saved model and write the scores table."""
+    _, trained = _trained(spark, source_dir)
+    all_films = inputs.with_rating(films(spark, source_dir))
+    table = rating_model.feature_table(all_films, trained.fit, trained.scores)
+    scored = trained.model.transform(table).select("id", F.col("prediction").alias("predicted"))
+    return materialize(scored, workspace_path(spark, "catalog_rating_scores"))
+
+
+# --- streaming ------------------------------------------------------------------------
+# Each job processes every file available in the source folder and stops
+# (availableNow); rerun over the same folder, it resumes from its checkpoint and
+# processes only files that arrived since.  Long-running deployments call the
+# ``start_*`` functions in ``filmscope.streaming`` with a processing-time trigger.
+
+
+def stream_catalog_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint, out = changelog.stream_dirs(spark, "catalog_ingest", source_dir)
+    films_path, funnel_path = f"{out}/films", f"{out}/funnel"
+    changelog.run_to_end(catalog_stream.start_catalog_ingest(spark, source_dir, films_path, funnel_path, checkpoint))
+    return catalog_stream.ingested_films(spark, films_path)
+
+
+def stream_titles_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint, out = changelog.stream_dirs(spark, "titles_per_year", source_dir)
+    changelog.run_to_end(catalog_stream.start_titles_per_year(spark, source_dir, out, checkpoint))
+    return catalog_stream.current_titles_per_year(spark, out)
+
+
+def stream_genre_share_by_decade(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint, out = changelog.stream_dirs(spark, "decade_genre_counts", source_dir)
+    changelog.run_to_end(catalog_stream.start_decade_genre_counts(spark, source_dir, out, checkpoint))
+    return catalog_stream.current_decade_genre_share(spark, out)
+
+
+def stream_latest_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint, out = changelog.stream_dirs(spark, "latest_ratings", source_dir)
+    changelog.run_to_end(feeds.start_latest_ratings(spark, source_dir, out, checkpoint))
+    return feeds.current_ratings(spark, out)
+
+
+def stream_title_updates_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint, out = changelog.stream_dirs(spark, "title_updates", source_dir)
+    changelog.run_to_end(feeds.start_title_updates(spark, source_dir, out, checkpoint))
+    winners = feeds.current_winners(spark, out)
+    return updates.with_catalog_membership(winners, _raw(spark, source_dir, ["id"]))
+
+
+def update_volume_by_day_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint, out = changelog.stream_dirs(spark, "update_volume_by_day", source_dir)
+    changelog.run_to_end(feeds.start_update_volume_by_day(spark, source_dir, out, checkpoint))
+    return feeds.current_update_volume(spark, out)

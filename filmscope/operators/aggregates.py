@@ -106,18 +106,23 @@ def qualify_groups(
 
 
 def crosstab_counts(df: DataFrame, row: str, col: str, name: str = "n", max_columns: int = 10000) -> DataFrame:
-    """Counts over every observed row value x every observed column value, zero-filled.
+    """Counts over every observed row value x every observed column value, zero-filled."""
+    base = _non_null_keys(df, [row, col])
+    # The sparse counts feed both the vocabulary fetch and the grid; checkpoint
+    # them so the input is scanned once.
+    counts = reuse(base.groupBy(row, col).agg(F.count(F.lit(1)).alias(name)))
+    return zero_fill(counts, row, col, name, max_columns)
+
+
+def zero_fill(counts: DataFrame, row: str, col: str, name: str = "n", max_columns: int = 10000) -> DataFrame:
+    """Sparse ``row, col, name`` counts completed to every observed row x column pair with 0.
 
     The column values (a tag vocabulary, a handful of labels) are fetched once
     and checked against ``max_columns``; each observed row value is then
     expanded over them with a generator, and the sparse counts are left-joined
     onto that grid.  The grid is the output itself, so it grows only with the
-    number of distinct row and column values, never with the rows.
+    number of distinct row and column values, never with the input rows.
     """
-    base = _non_null_keys(df, [row, col])
-    # The sparse counts feed both the vocabulary fetch and the grid; checkpoint
-    # them so the input is scanned once.
-    counts = reuse(base.groupBy(row, col).agg(F.count(F.lit(1)).alias(name)))
     values = distinct_values(counts, col, max_columns)
     if not values:
         return counts
