@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from filmscope.plans import cleaning, finance, genres, inputs, rating_model, ratings, shorts, updates, volume
 from filmscope.sources import catalog
 from filmscope.sources.csv_io import export_films_csv as _export_csv
-from filmscope.sources.workspace import materialize, workspace_path, write_table
+from filmscope.sources.workspace import materialize, reuse, workspace_path, write_table
 from filmscope.streaming import catalog_stream, changelog, feeds
 
 
@@ -261,7 +261,7 @@ def genre_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_medians(spark: SparkSession, source_dir: str) -> DataFrame:
     rated = _rated(spark, source_dir)
-    base = rating_model.base_features(rated)
+    base = reuse(rating_model.base_features(rated))
     scores = rating_model.person_reputation_scores(base)
     defaults = {r["role"]: r["score"] for r in scores.filter("name IS NULL").collect()}
     return rating_model.feature_medians(rating_model._attach_scores(base, scores, defaults))

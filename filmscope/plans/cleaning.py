@@ -193,17 +193,16 @@ def catalog_quality_report(raw: DataFrame) -> DataFrame:
 def duplicate_title_ids(raw: DataFrame) -> DataFrame:
     """Title ids delivered on two or more lines, with how many distinct versions they carry.
 
-    Lines are first counted per (id, whole line), which collapses exact copies
-    map-side; a second, much smaller aggregation then counts versions per id.
+    Only ids are shuffled to find the repeated ones; the whole lines of just
+    those ids (a small share of the catalog) are then grouped to count
+    distinct versions, so full lines never cross the network for unique ids.
     """
-    versions = raw.filter(F.col("id").isNotNull()).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    per_id = versions.groupBy("id").agg(
-        F.sum("copies").alias("n_lines"),
-        F.count(F.lit(1)).alias("n_versions"),
-    )
-    return per_id.filter(F.col("n_lines") >= 2).select(
-        "id", "n_lines", "n_versions", (F.col("n_versions") > 1).alias("conflicting")
-    )
+    keyed = raw.filter(F.col("id").isNotNull())
+    repeated = keyed.groupBy("id").agg(F.count(F.lit(1)).alias("n_lines")).filter(F.col("n_lines") >= 2)
+    lines = keyed.join(repeated.select("id"), "id", "left_semi")
+    versions = lines.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    per_id = versions.groupBy("id").agg(F.sum("copies").alias("n_lines"), F.count(F.lit(1)).alias("n_versions"))
+    return per_id.select("id", "n_lines", "n_versions", (F.col("n_versions") > 1).alias("conflicting"))
 
 
 def dedupe_titles(raw: DataFrame) -> DataFrame:

@@ -151,12 +151,13 @@ def rating_tone_outliers(popular: DataFrame) -> DataFrame:
 PEOPLE_ROLES = ("Director", "Star1", "Writer")
 
 
-def approx_distinct_people_by_decade(films: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_distinct_people_by_decade(films: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """``decade, role, n_people, n_titles``: distinct names per decade and role from HLL sketches.
 
     Each (decade, role) keeps a fixed-size mergeable sketch (2^lg_config_k
-    registers), so memory does not grow with the names; small cardinalities are
-    counted exactly by the sketch's coupon-list mode.
+    registers, about 1% standard error at the default), so memory does not grow
+    with the names; small cardinalities are counted exactly by the sketch's
+    coupon-list mode.
     """
     df = films.withColumn("decade", floor_bucket("release_year", 10))
     long = df.select(
