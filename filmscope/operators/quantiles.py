@@ -2,10 +2,14 @@
 
 Exact quantiles are computed from a value histogram: rows are first counted per
 (group, value), which combines map-side and shrinks a group to its distinct
-values (runtimes in minutes, ratings in tenths), then one window per group
-accumulates the counts in value order.  The window sort spills to disk, so a
-group holding a third of all rows is handled without holding its values in
-memory; Spark's ``percentile``/``median`` aggregates cannot spill a group buffer.
+values (runtimes in minutes, ratings in tenths).  The rank of each distinct
+value is then found without sending a whole group to one task: values are cut
+into narrow order-preserving buckets, the per-bucket totals (a table bounded by
+the spread of the values, not their number) give the rows below each bucket,
+and a window within each bucket gives the rank inside it.  A group holding a
+third of all rows, with continuous values, is so spread over many tasks.
+Spark's ``percentile``/``median`` aggregates would hold a group's values in
+one task's memory.
 """
 
 from __future__ import annotations
@@ -26,15 +30,63 @@ def value_histogram(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     )
 
 
+# Buckets per unit of sign(v) * log1p(|v|): each bucket spans about 0.025% of a
+# value's magnitude (or 0.00025 near zero), so consecutive integers up to a few
+# thousand and one-decimal ratings each get their own bucket.
+BUCKETS_PER_LOG_UNIT = 4096
+
+_LONG_MAX = 2**63 - 1
+
+
+def order_bucket(c: str | Column, scale: int = BUCKETS_PER_LOG_UNIT) -> Column:
+    """A bigint bucket id that never decreases as the double value increases.
+
+    ``log1p`` in the JVM is semi-monotonic, and scaling by a positive constant
+    and taking the floor keep order, so ``a < b`` implies
+    ``bucket(a) <= bucket(b)``.  Infinities take the extreme ids; NaN, which
+    Spark orders above every number, takes the largest.
+    """
+    v = F.col(c) if isinstance(c, str) else c
+    g = F.signum(v) * F.log1p(F.abs(v))
+    return (
+        F.when(F.isnan(v), F.lit(_LONG_MAX))
+        .when(v == float("inf"), F.lit(_LONG_MAX))
+        .when(v == float("-inf"), F.lit(-_LONG_MAX))
+        .otherwise(F.floor(g * F.lit(float(scale))))
+    )
+
+
 def _cumulate(hist: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Adds ``below`` (rows with a smaller value) and ``n`` (group size) to a histogram."""
-    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    return hist.withColumns(
-        {
-            "below": F.sum("cnt").over(ordered) - F.col("cnt"),
-            "n": F.sum("cnt").over(whole),
-        }
+    """Adds ``below`` (rows with a smaller value) and ``n`` (group size) to a histogram.
+
+    ``below`` is the rows in the group's earlier buckets (a running sum over the
+    small bucket-total table) plus the rows before the value in its own bucket
+    (a window over that bucket only).  Both branches derive deterministically
+    from the histogram, so they agree even if a stage is recomputed.
+    """
+    keys = list(keys)
+    bucketed = hist.withColumn("_bucket", order_bucket(F.col(value).cast("double")))
+    totals = bucketed.groupBy(*keys, "_bucket").agg(F.sum("cnt").alias("_bucket_cnt"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = totals.select(
+        *keys,
+        "_bucket",
+        (F.sum("_bucket_cnt").over(earlier) - F.col("_bucket_cnt")).alias("_offset"),
+        F.sum("_bucket_cnt").over(Window.partitionBy(*keys)).alias("n"),
+    )
+    inside = (
+        Window.partitionBy(*keys, "_bucket")
+        .orderBy(value)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = bucketed.withColumn("_local_below", F.sum("cnt").over(inside) - F.col("cnt"))
+    joined = local.join(offsets, [*keys, "_bucket"])
+    return joined.select(
+        *keys,
+        value,
+        "cnt",
+        (F.col("_offset") + F.col("_local_below")).alias("below"),
+        "n",
     )
 
 

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from filmscope.functions.expressions import cut_bins, model_roi, tag_count
 from filmscope.functions.parsing import format_tag_list, parse_tag_list, to_iso_date, to_number
 from filmscope.operators.aggregates import crosstab_counts, group_stats, qualify_groups
-from filmscope.operators.quantiles import approx_quantiles, box_outliers, box_stats, exact_quantiles, group_median
+from filmscope.operators.quantiles import (
+    approx_quantiles,
+    box_outliers,
+    box_stats,
+    exact_quantiles,
+    group_median,
+    order_bucket,
+)
 from filmscope.operators.ranking import arg_max, top_k
 from filmscope.operators.statistics import corr_matrix, density_profile
 from filmscope.operators.windows import mark_extremes, rolling_mean
@@ -104,6 +111,38 @@ def test_exact_quantiles_match_brute_force(spark):
     assert "d" not in got
 
 
+def test_order_bucket_never_reorders(spark):
+    # Negative, signed zero, tiny, powers of two, huge and non-finite values.
+    values = [
+        float("-inf"), -1e300, -1e6, -1024.0, -1.5, -1.0, -1e-300, -0.0, 0.0, 5e-324, 1e-9,
+        0.5, 1.0, 1.0000000001, 2.0, 4.0, 8.0, 1024.0, 4096.0, 4097.0, 1e15, 1e300, float("inf"), float("nan"),
+    ]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
+    rows = df.select("v", order_bucket("v").alias("b")).orderBy("v").collect()
+    buckets = [r.b for r in rows]
+    assert buckets == sorted(buckets)
+
+
+def test_exact_quantiles_continuous_hot_group(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = [("hot", rng.lognormvariate(0, 2) * rng.choice([-1, 1])) for _ in range(3000)]
+    rows += [("hot", 1.0 + i * 1e-12) for i in range(200)]  # near-equal values sharing a bucket
+    rows += [("hot", 3.25)] * 300  # one value repeated
+    rows += [("cold", float(v)) for v in (5, -2, 7)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(5)
+    probs = {"q1": 0.25, "med": 0.5, "q3": 0.75, "top": 1.0, "bottom": 0.0}
+    got = {r.k: r for r in exact_quantiles(df, ["k"], "v", probs).collect()}
+    for k in ("hot", "cold"):
+        vals = sorted(v for kk, v in rows if kk == k)
+        assert got[k].n == len(vals)
+        for name, p in probs.items():
+            pos = p * (len(vals) - 1)
+            lo, hi = vals[math.floor(pos)], vals[math.ceil(pos)]
+            assert getattr(got[k], name) == pytest.approx(lo + (pos - math.floor(pos)) * (hi - lo), rel=1e-12)
+
+
 def test_group_median_even_count(spark):
     df = spark.createDataFrame([(1, 1.0, 4.0), (1, 2.0, None), (1, 3.0, 6.0), (1, 10.0, 8.0)], "k int, a double, b double")
     r = group_median(df, ["k"], ["a", "b"]).first()
