@@ -108,6 +108,10 @@ def short_share_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return volume.short_share_by_year(_raw(spark, source_dir))
 
 
+def runtime_trend_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return volume.runtime_trend_by_year(films(spark, source_dir))
+
+
 # --- genres ------------------------------------------------------------------------
 
 

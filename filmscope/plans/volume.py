@@ -1,4 +1,4 @@
-"""Catalog volume and runtime reports: titles per year, runtime boxes, shorts share."""
+"""Catalog volume and runtime reports: titles per year, runtime boxes and trend, shorts share."""
 
 from __future__ import annotations
 
@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from filmscope.functions.expressions import floor_bucket
 from filmscope.functions.parsing import null_if_missing, to_iso_date, to_number
 from filmscope.operators.aggregates import flag_rate, group_count
-from filmscope.operators.quantiles import QUARTILES, approx_quantiles, box_outliers, box_stats
+from filmscope.operators.quantiles import (
+    QUARTILES,
+    approx_quantiles,
+    box_outliers,
+    box_stats,
+    exact_quantiles_from_histogram,
+    value_histogram,
+)
+from filmscope.operators.windows import rolling_mean
 from filmscope.plans import inputs
 
 BOX_COLUMNS = ["decade", "n", "whisker_lo", "q1", "median", "q3", "whisker_hi"]
@@ -60,3 +68,25 @@ def short_share_by_year(raw: DataFrame, short_max: float = inputs.SHORT_MAX_RUNT
     """``release_year, short_pct``: share of timed lines with runtime <= 60 per year."""
     df = inputs.timed(raw).withColumn("release_year", F.col("release_year").cast("int"))
     return flag_rate(df, ["release_year"], F.col("runtime") <= short_max, "short_pct")
+
+
+def runtime_trend_by_year(films: DataFrame, n: int = 5) -> DataFrame:
+    """``release_year, n, mean_runtime, median_runtime, runtime_trend_5`` of films per year.
+
+    Count, mean and exact median all come from one runtime histogram per year
+    (runtimes are whole minutes, so a year shrinks to a few hundred rows before
+    any window), and the yearly median is smoothed over ``n`` trailing rows.
+    """
+    lines = films.select(
+        F.col("release_year").cast("int").alias("release_year"),
+        F.col("runtime").cast("double").alias("runtime"),
+    )
+    hist = value_histogram(lines, ["release_year"], "runtime")
+    stats = hist.groupBy("release_year").agg(
+        F.sum("cnt").alias("n"),
+        (F.sum(F.col("runtime") * F.col("cnt")) / F.sum("cnt")).alias("mean_runtime"),
+    )
+    med = exact_quantiles_from_histogram(hist, ["release_year"], "runtime", {"median_runtime": 0.5})
+    out = stats.join(med.select("release_year", "median_runtime"), "release_year")
+    out = rolling_mean(out, "release_year", "median_runtime", n, name=f"runtime_trend_{n}")
+    return out.select("release_year", "n", "mean_runtime", "median_runtime", f"runtime_trend_{n}")
