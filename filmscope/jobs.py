@@ -181,6 +181,10 @@ def budget_rating_roi(spark: SparkSession, source_dir: str) -> DataFrame:
     return finance.budget_rating_roi(_popular(spark, source_dir))
 
 
+def genre_roi_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return finance.genre_roi_quartiles(films(spark, source_dir))
+
+
 # --- ratings -------------------------------------------------------------------------
 
 
@@ -188,6 +192,10 @@ def rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return ratings.rating_trend(films(spark, source_dir))
 
 
+def rating_by_complexity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ratings.rating_by_complexity(films(spark, source_dir))
+
+
 def numeric_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     return ratings.numeric_correlations(films(spark, source_dir))
 

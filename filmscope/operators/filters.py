@@ -41,18 +41,28 @@ def threshold_predicate(
     ge: Mapping[str, float] | None = None,
     lt: Mapping[str, float] | None = None,
     le: Mapping[str, float] | None = None,
+    null_as_false: bool = True,
 ) -> Column:
-    """Conjunction of per-column bounds; a NULL value fails its bound."""
+    """Conjunction of per-column bounds; a NULL value fails its bound.
+
+    With ``null_as_false`` the result is never NULL, for use as a flag column.
+    A filter drops NULL rows by itself, so filters pass ``False`` and keep the
+    bare comparisons, which Spark pushes down into the Parquet reader.
+    """
+    parts = [
+        getattr(F.col(c), op)(F.lit(v))
+        for bounds, op in ((gt, "__gt__"), (ge, "__ge__"), (lt, "__lt__"), (le, "__le__"))
+        for c, v in (bounds or {}).items()
+    ]
     cond = F.lit(True)
-    for bounds, op in ((gt, "__gt__"), (ge, "__ge__"), (lt, "__lt__"), (le, "__le__")):
-        for c, v in (bounds or {}).items():
-            cond = cond & getattr(F.col(c), op)(F.lit(v))
-    return F.coalesce(cond, F.lit(False))
+    for p in parts:
+        cond = cond & p
+    return F.coalesce(cond, F.lit(False)) if null_as_false else cond
 
 
 def filter_thresholds(df: DataFrame, **bounds: Mapping[str, float]) -> DataFrame:
     """Keep rows meeting every bound, e.g. ``filter_thresholds(df, gt={'budget': 1e4})``."""
-    return df.filter(threshold_predicate(**bounds))
+    return df.filter(threshold_predicate(**bounds, null_as_false=False))
 
 
 def valid_tags_predicate(col: str | Column, invalid: str = "Unknown") -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmscope.functions.expressions import model_roi, roi
-from filmscope.operators.filters import threshold_predicate
-from filmscope.operators.quantiles import approx_quantiles, group_median
+from filmscope.operators.filters import filter_thresholds
+from filmscope.operators.quantiles import QUARTILES, approx_quantiles, exact_quantiles, group_median
 from filmscope.operators.windows import rolling_mean
 
 MIN_TREND_MONEY = 10_000
@@ -18,7 +18,7 @@ MODEL_MIN_BUDGET = 1_000
 
 def trend_finance_lines(films: DataFrame) -> DataFrame:
     """Films with real finances (budget and revenue above 10,000), with ``roi``, by integer year."""
-    df = films.filter(threshold_predicate(gt={"budget": MIN_TREND_MONEY, "revenue": MIN_TREND_MONEY}))
+    df = filter_thresholds(films, gt={"budget": MIN_TREND_MONEY, "revenue": MIN_TREND_MONEY})
     return df.select(
         F.col("release_year").cast("int").alias("release_year"),
         "budget",
@@ -61,3 +61,16 @@ def budget_rating_roi(popular: DataFrame) -> DataFrame:
     b, v = F.col("budget"), F.col("revenue")
     df = popular.filter((b > POINTS_MIN_BUDGET) & (b < POINTS_MAX_BUDGET) & (v > MIN_TREND_MONEY))
     return df.select("id", "budget", "rating", roi("revenue", "budget").alias("roi"))
+
+
+def genre_roi_quartiles(films: DataFrame) -> DataFrame:
+    """``genre, n, q1, median, q3``: ROI quartiles per tag of films with real finances.
+
+    A film counts once under each distinct tag of its list.  The largest genres
+    hold a big share of all films and ROI is continuous, so these exact
+    quartiles rest on the bucketed ranks of ``exact_quantiles``, which spread a
+    hot genre over many tasks.
+    """
+    df = filter_thresholds(films, gt={"budget": MIN_TREND_MONEY, "revenue": MIN_TREND_MONEY})
+    tags = df.select(F.explode(F.array_distinct("genres_list")).alias("genre"), roi("revenue", "budget").alias("roi"))
+    return exact_quantiles(tags, ["genre"], "roi", QUARTILES).select("genre", "n", "q1", "median", "q3")

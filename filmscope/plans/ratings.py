@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmscope.functions.expressions import bin_order, cut_bins, floor_bucket
+from filmscope.functions.expressions import bin_order, complexity_class, cut_bins, floor_bucket, tag_count
 from filmscope.operators.aggregates import column_summary, group_stats, qualify_groups
 from filmscope.operators.joins import label_membership
 from filmscope.operators.quantiles import box_outliers, box_stats
@@ -50,6 +50,28 @@ def rating_trend(films: DataFrame) -> DataFrame:
     return stats.select("release_year", "mean", "std", "n", "band_lo", "band_hi", "volume_scaled")
 
 
+def rating_by_complexity(films: DataFrame) -> DataFrame:
+    """``decade, complexity, n_titles, n_rated, mean_rating``: AverageRating by genre mix per decade.
+
+    Complexity is single, dual or multi-genre by tag-list length (repeats
+    count); ``mean_rating`` is NULL for a cell without ratings.
+    """
+    df = films.select(
+        floor_bucket("release_year", 10).alias("decade"),
+        complexity_class(tag_count("genres_list")).alias("complexity"),
+        "AverageRating",
+    )
+    return (
+        df.filter(F.col("decade").isNotNull() & F.col("complexity").isNotNull())
+        .groupBy("decade", "complexity")
+        .agg(
+            F.count(F.lit(1)).alias("n_titles"),
+            F.count("AverageRating").alias("n_rated"),
+            F.avg("AverageRating").alias("mean_rating"),
+        )
+    )
+
+
 def numeric_correlations(films: DataFrame, cols=CORRELATED_COLUMNS) -> DataFrame:
     """``col_a, col_b, r``: pairwise Pearson correlations; each pair on its own complete rows."""
     return corr_matrix(films, list(cols))
