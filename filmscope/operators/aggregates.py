@@ -146,22 +146,26 @@ def column_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``column_name, n, mean, median, min, max`` over the whole table for each column.
 
     The median is exact and interpolated; the columns are stacked so that one
-    histogram and one window serve them all.
+    histogram and one window serve them all.  Count, mean, minimum and maximum
+    come from the same histogram, so the table is scanned once.
     """
-    from filmscope.operators.quantiles import exact_quantiles
+    from filmscope.operators.quantiles import exact_quantiles_from_histogram, value_histogram
 
     long = df.select(
         F.inline(
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols])
         )
     )
-    stats = long.groupBy("column_name").agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
+    hist = value_histogram(long, ["column_name"], "value")
+    stats = hist.groupBy("column_name").agg(
+        F.sum("cnt").alias("n"),
+        (F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("mean"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    med = exact_quantiles(long, ["column_name"], "value", {"median": 0.5}).select("column_name", "median")
+    med = exact_quantiles_from_histogram(hist, ["column_name"], "value", {"median": 0.5}).select(
+        "column_name", "median"
+    )
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     return (
         names.join(stats, "column_name", "left")

@@ -48,12 +48,31 @@ def order_bucket(c: str | Column, scale: int = BUCKETS_PER_LOG_UNIT) -> Column:
     """
     v = F.col(c) if isinstance(c, str) else c
     g = F.signum(v) * F.log1p(F.abs(v))
-    return (
+    bucket = (
         F.when(F.isnan(v), F.lit(_LONG_MAX))
         .when(v == float("inf"), F.lit(_LONG_MAX))
         .when(v == float("-inf"), F.lit(-_LONG_MAX))
         .otherwise(F.floor(g * F.lit(float(scale))))
     )
+    # The id is only taken of non-NULL values.  Declaring it non-nullable keeps
+    # the optimizer from inferring a NULL check on one side of the bucket join,
+    # which would make the two branches over the histogram differ and stop
+    # Spark from reusing the histogram's shuffle.
+    return F.coalesce(bucket, F.lit(0).cast("bigint"))
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` where NULL matches NULL, with one copy of each key.
+
+    Group keys may be NULL (a NULL decade is a group of its own), and a
+    null-safe join keeps such a group.  It also adds no inferred NULL filters,
+    so branches that read the same histogram stay identical and share one
+    shuffle.
+    """
+    renamed = {k: f"_right_{k}" for k in keys}
+    r = right.withColumnsRenamed(renamed)
+    cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys]
+    return left.join(r, cond).drop(*renamed.values())
 
 
 def _cumulate(hist: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -80,7 +99,7 @@ def _cumulate(hist: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     local = bucketed.withColumn("_local_below", F.sum("cnt").over(inside) - F.col("cnt"))
-    joined = local.join(offsets, [*keys, "_bucket"])
+    joined = join_on_keys(local, offsets, [*keys, "_bucket"])
     return joined.select(
         *keys,
         value,
@@ -170,14 +189,21 @@ def box_stats(df: DataFrame, keys: Sequence[str], value: str, whis: float = 1.5)
     # is under the broadcast threshold and falls back to a sort-merge join
     # otherwise; the histogram shuffle is reused from the quantile branch.
     v = F.col(value)
+    # Every histogram row has cnt > 0.  The test keeps ``cnt`` read even when a
+    # caller needs only the whiskers, so this branch still shares the
+    # histogram's shuffle instead of rescanning for distinct values.
+    counted = F.col("cnt") > 0
     beyond = (v < F.col("_lo_fence")) | (v > F.col("_hi_fence"))
-    box = hist.join(fences, list(keys)).groupBy(*keys).agg(
-        F.first("n").alias("n"),
+    # ``n`` is re-summed from ``cnt`` (equal to the quantile branch's count) so
+    # that this branch always reads the counts: pruned to distinct values it
+    # would no longer match, and share the shuffle of, the quantile branch.
+    box = join_on_keys(hist, fences, list(keys)).groupBy(*keys).agg(
+        F.sum("cnt").alias("n"),
         F.first("q1").alias("q1"),
         F.first("median").alias("median"),
         F.first("q3").alias("q3"),
-        F.min(F.when(v >= F.col("_lo_fence"), v)).alias("_wlo"),
-        F.max(F.when(v <= F.col("_hi_fence"), v)).alias("_whi"),
+        F.min(F.when(counted & (v >= F.col("_lo_fence")), v)).alias("_wlo"),
+        F.max(F.when(counted & (v <= F.col("_hi_fence")), v)).alias("_whi"),
         # No value lies between a fence and its whisker, so counting beyond the
         # fences counts beyond the whiskers.
         F.sum(F.when(beyond, F.col("cnt")).otherwise(F.lit(0))).alias("n_outliers"),
@@ -202,7 +228,7 @@ def box_outliers(df: DataFrame, box: DataFrame, keys: Sequence[str], value: str)
     the rows are filtered where they are without a shuffle.
     """
     bounds = box.select(*keys, "whisker_lo", "whisker_hi")
-    joined = df.join(bounds, list(keys))
+    joined = join_on_keys(df, bounds, list(keys))
     side = F.when(F.col(value) < F.col("whisker_lo"), F.lit("low")).when(
         F.col(value) > F.col("whisker_hi"), F.lit("high")
     )

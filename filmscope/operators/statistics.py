@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmscope.operators.quantiles import QUARTILES, exact_quantiles_from_histogram, value_histogram
+from filmscope.operators.quantiles import QUARTILES, exact_quantiles_from_histogram, join_on_keys, value_histogram
 
 
 def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -50,16 +50,25 @@ def density_profile(
     """
     hist = value_histogram(df, [key], value)
     quart = exact_quantiles_from_histogram(hist, [key], value, QUARTILES).select(key, "q1", "median", "q3")
+    # Moments come from the histogram too (the rows are scanned once): the mean
+    # first, then the squared deviations from it, which stays accurate where
+    # a single pass of sums of squares would cancel.
+    v = F.col(value).cast("double")
+    first = hist.groupBy(key).agg(
+        F.sum("cnt").alias("n"),
+        (F.sum(v * F.col("cnt")) / F.sum("cnt")).alias("_mean"),
+        F.min(value).alias("vmin"),
+        F.max(value).alias("vmax"),
+    )
+    spread = join_on_keys(hist, first, [key]).groupBy(key).agg(
+        F.first("n").alias("n"),
+        F.first("vmin").alias("vmin"),
+        F.first("vmax").alias("vmax"),
+        F.sum(F.col("cnt") * F.pow(v - F.col("_mean"), 2)).alias("_ss"),
+    )
+    s = F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1)))
     moments = (
-        df.filter(F.col(value).isNotNull())
-        .groupBy(key)
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.stddev_samp(value).alias("s"),
-            F.min(value).alias("vmin"),
-            F.max(value).alias("vmax"),
-        )
-        .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
+        spread.withColumn("h", s * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
         .filter(F.col("h").isNotNull() & (F.col("h") > 0))
     )
     step = (F.col("vmax") - F.col("vmin") + 2 * cut * F.col("h")) / F.lit(points - 1)
@@ -73,7 +82,7 @@ def density_profile(
     ).withColumn("grid_value", F.col("_lo") + F.col("point") * F.col("_step"))
     # grid rows per group are fixed (``points``); the join fans out to
     # points x distinct values, the cost of an exact kernel sum.
-    pairs = grid.join(hist, key)
+    pairs = join_on_keys(grid, hist, [key])
     z = (F.col("grid_value") - F.col(value)) / F.col("h")
     dens = pairs.groupBy(key, "point", "grid_value", "n", "h").agg(
         F.sum(F.col("cnt") * F.exp(-0.5 * z * z)).alias("_k")
@@ -81,4 +90,4 @@ def density_profile(
     dens = dens.withColumn(
         "density", F.col("_k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
     )
-    return dens.join(quart, key).select(key, "q1", "median", "q3", "point", "grid_value", "density")
+    return join_on_keys(dens, quart, [key]).select(key, "q1", "median", "q3", "point", "grid_value", "density")

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmscope.operators.aggregates import flag_rate
-from filmscope.operators.joins import align_series, top_groups
 from filmscope.operators.ranking import top_k
 from filmscope.plans import inputs
 from filmscope.plans.cleaning import INVALID_TAG
@@ -37,31 +36,36 @@ def distinct_short_share(genre_rows: DataFrame) -> DataFrame:
     return flag_rate(first, ["release_year"], "is_short", "short_pct")
 
 
-def _class_shares(rows: DataFrame, name: str, k: int) -> DataFrame:
-    counts = rows.groupBy("genre").agg(F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
-
-    shares = counts.withColumn(name, F.lit(100.0) * F.col("_n") / F.sum("_n").over(Window.partitionBy()))
-    return top_k(shares, "_n", k, tie="genre").select("genre", name)
-
-
 def short_vs_feature_genres(genre_rows: DataFrame, k: int = 10, drop: str = INVALID_TAG) -> DataFrame:
     """``genre, shorts_pct, features_pct``: each class's ``k`` leading tag shares side by side.
 
     Shares are taken over all of a class's tag rows before the limit; a genre
-    outside one class's top ``k`` has NULL there.
+    outside one class's top ``k`` has NULL there.  The rows are counted once per
+    (genre, class); both classes are ranked on that small table by windows
+    partitioned by class, and the kept shares are pivoted into two columns.
     """
     rows = inputs.tagged(genre_rows).filter(F.col("genre") != drop)
-    shorts = _class_shares(rows.filter(F.col("is_short")), "shorts_pct", k)
-    features = _class_shares(rows.filter(~F.col("is_short")), "features_pct", k)
-    return align_series(shorts, features, "genre").select("genre", "shorts_pct", "features_pct")
+    counts = rows.groupBy("is_short", "genre").agg(F.count(F.lit(1)).alias("_n"))
+    shares = counts.withColumn(
+        "_pct", F.lit(100.0) * F.col("_n") / F.sum("_n").over(Window.partitionBy("is_short"))
+    )
+    kept = top_k(shares, "_n", k, tie="genre", by=["is_short"])
+    return kept.groupBy("genre").agg(
+        F.max(F.when(F.col("is_short"), F.col("_pct"))).alias("shorts_pct"),
+        F.max(F.when(~F.col("is_short"), F.col("_pct"))).alias("features_pct"),
+    )
 
 
 def short_penetration(genre_rows: DataFrame, k: int = 15, drop: str = INVALID_TAG) -> DataFrame:
-    """``genre, short_pct, is_majority``: short share within each of the ``k`` most common genres."""
+    """``genre, short_pct, is_majority``: short share within each of the ``k`` most common genres.
+
+    One aggregation counts rows and shorts per genre; the top ``k`` are then
+    picked from that per-genre table, so the rows are read once.
+    """
     rows = inputs.tagged(genre_rows).filter(F.col("genre") != drop)
-    top = top_groups(rows, "genre", k).select("genre")
-    # At most k rows: a bounded broadcast.
-    kept = rows.join(F.broadcast(top), "genre", "left_semi")
-    rate = flag_rate(kept, ["genre"], "is_short", "short_pct")
-    return rate.withColumn("is_majority", F.col("short_pct") > 50)
+    per_genre = rows.groupBy("genre").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_short")).alias("n_short")
+    )
+    top = top_k(per_genre, "n", k, tie="genre")
+    short_pct = F.lit(100.0) * F.col("n_short") / F.col("n")
+    return top.select("genre", short_pct.alias("short_pct"), (short_pct > 50).alias("is_majority"))

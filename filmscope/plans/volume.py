@@ -14,6 +14,7 @@ from filmscope.operators.quantiles import (
     box_outliers,
     box_stats,
     exact_quantiles_from_histogram,
+    join_on_keys,
     value_histogram,
 )
 from filmscope.operators.windows import rolling_mean
@@ -87,6 +88,6 @@ def runtime_trend_by_year(films: DataFrame, n: int = 5) -> DataFrame:
         (F.sum(F.col("runtime") * F.col("cnt")) / F.sum("cnt")).alias("mean_runtime"),
     )
     med = exact_quantiles_from_histogram(hist, ["release_year"], "runtime", {"median_runtime": 0.5})
-    out = stats.join(med.select("release_year", "median_runtime"), "release_year")
+    out = join_on_keys(stats, med.select("release_year", "median_runtime"), ["release_year"])
     out = rolling_mean(out, "release_year", "median_runtime", n, name=f"runtime_trend_{n}")
     return out.select("release_year", "n", "mean_runtime", "median_runtime", f"runtime_trend_{n}")

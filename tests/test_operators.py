@@ -224,3 +224,25 @@ def test_density_integrates_to_one(spark):
 def test_density_skips_constant_group(spark):
     df = spark.createDataFrame([("g", 5.0), ("g", 5.0), ("h", 1.0)], "k string, v double")
     assert density_profile(df, "k", "v").count() == 0
+
+
+def test_null_group_key_keeps_its_quantiles_and_box(spark):
+    rows = [(None, v) for v in [1.0, 2.0, 3.0, 10.0]] + [("g", v) for v in [4.0, 4.0, 6.0]]
+    df = spark.createDataFrame(rows, "k string, v double")
+    med = {r.k: r.med for r in exact_quantiles(df, ["k"], "v", {"med": 0.5}).collect()}
+    assert med == {None: pytest.approx(2.5), "g": pytest.approx(4.0)}
+    box = {r.k: r for r in box_stats(df, ["k"], "v").collect()}
+    assert box[None].n == 4 and box[None].n_outliers == 1
+    out = box_outliers(df, box_stats(df, ["k"], "v"), ["k"], "v").collect()
+    assert [(r.k, r.v, r.side) for r in out] == [(None, 10.0, "high")]
+
+
+def test_density_moments_match_sample_deviation(spark):
+    import statistics
+
+    values = [6.1, 7.3, 7.3, 5.0, 8.8, 6.6, 7.3]
+    df = spark.createDataFrame([("g", v) for v in values], "k string, v double")
+    rows = sorted(density_profile(df, "k", "v", points=5).collect(), key=lambda r: r.point)
+    h = statistics.stdev(values) * len(values) ** -0.2
+    assert rows[0].grid_value == pytest.approx(min(values) - 2 * h)
+    assert rows[-1].grid_value == pytest.approx(max(values) + 2 * h)
