@@ -2,7 +2,8 @@
 
 Clusters normally supply their own session; this builder is for local runs and
 tests.  It enables adaptive execution (runtime re-planning, partition
-coalescing, skew-join splitting) and keeps the web UI off.
+coalescing, skew-join splitting), keeps streaming state in RocksDB and keeps
+the web UI off.
 """
 
 from __future__ import annotations
@@ -16,6 +17,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming deduplication keeps every message key; RocksDB holds that state
+    # on local disk with a bounded memory footprint instead of on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
