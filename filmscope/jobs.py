@@ -228,6 +228,10 @@ def rating_by_tone(spark: SparkSession, source_dir: str) -> DataFrame:
     return ratings.rating_by_tone(_popular(spark, source_dir))
 
 
+def rating_by_budget_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ratings.rating_by_budget_band(_popular(spark, source_dir))
+
+
 def rating_tone_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return ratings.rating_tone_outliers(_popular(spark, source_dir))
 

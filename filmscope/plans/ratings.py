@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmscope.functions.expressions import bin_order, complexity_class, cut_bins, floor_bucket, tag_count
@@ -34,6 +34,9 @@ REGULAR = "Regular Directors"
 # Right-closed overview-sentiment bands and their labels, in display order.
 TONE_EDGES = (-1.0, -0.1, 0.1, 1.0)
 TONE_LABELS = ("Negative (Dark/Serious)", "Neutral", "Positive (Light/Happy)")
+# Left-closed power-of-ten budget bands (lower bounds) and their labels, in order.
+BUDGET_BAND_FLOORS = (0.0, 1e4, 1e5, 1e6, 1e7, 1e8)
+BUDGET_BAND_LABELS = ("under 10K", "10K-100K", "100K-1M", "1M-10M", "10M-100M", "100M+")
 
 
 def rating_trend(films: DataFrame) -> DataFrame:
@@ -163,6 +166,38 @@ def rating_by_tone(popular: DataFrame) -> DataFrame:
     )
 
 
+def budget_band(c: str) -> Column:
+    """Label of the power-of-ten band holding a positive budget; NULL for a budget <= 0, NaN or NULL."""
+    b = F.col(c)
+    # NaN sorts above every number in Spark, so it is excluded before the bands.
+    band = F.when(F.isnan(b) | (b <= 0), F.lit(None).cast("string"))
+    for floor, label in reversed(list(zip(BUDGET_BAND_FLOORS, BUDGET_BAND_LABELS))):
+        band = band.when(b >= floor, F.lit(label))
+    return band
+
+
+def rating_by_budget_band(popular: DataFrame) -> DataFrame:
+    """Rating box-plot numbers and outlier counts of popular films per budget band.
+
+    The aggregated view of the per-title budget and rating points: whether the
+    rating distribution moves with the money spent.  A budget of 0 means an
+    unknown budget and is left out.
+    """
+    df = popular.withColumn("budget_band", budget_band("budget")).filter(F.col("budget_band").isNotNull())
+    box = box_stats(df, ["budget_band"], "rating")
+    return box.select(
+        "budget_band",
+        bin_order("budget_band", BUDGET_BAND_LABELS).alias("band_order"),
+        "n",
+        "whisker_lo",
+        "q1",
+        "median",
+        "q3",
+        "whisker_hi",
+        "n_outliers",
+    )
+
+
 def rating_tone_outliers(popular: DataFrame) -> DataFrame:
     """``id, tone, rating, side``: popular films whose rating lies beyond their tone band's whiskers."""
     toned = _toned(popular)

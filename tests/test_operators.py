@@ -246,3 +246,15 @@ def test_density_moments_match_sample_deviation(spark):
     h = statistics.stdev(values) * len(values) ** -0.2
     assert rows[0].grid_value == pytest.approx(min(values) - 2 * h)
     assert rows[-1].grid_value == pytest.approx(max(values) + 2 * h)
+
+
+def test_budget_band_edges(spark):
+    from filmscope.plans.ratings import budget_band
+
+    values = [None, float("nan"), -5.0, 0.0, 1.0, 9999.99, 1e4, 99_999.0, 1e5, 1e6, 1e7, 1e8, 3e9]
+    df = spark.createDataFrame([(v,) for v in values], "budget double")
+    got = [r[0] for r in df.select(budget_band("budget")).collect()]
+    assert got == [
+        None, None, None, None, "under 10K", "under 10K", "10K-100K", "10K-100K",
+        "100K-1M", "1M-10M", "10M-100M", "100M+", "100M+",
+    ]
