@@ -4,10 +4,14 @@ Exact quantiles are computed from a value histogram: rows are first counted per
 (group, value), which combines map-side and shrinks a group to its distinct
 values (runtimes in minutes, ratings in tenths).  The rank of each distinct
 value is then found without sending a whole group to one task: values are cut
-into narrow order-preserving buckets, the per-bucket totals (a table bounded by
-the spread of the values, not their number) give the rows below each bucket,
-and a window within each bucket gives the rank inside it.  A group holding a
-third of all rows, with continuous values, is so spread over many tasks.
+into order-preserving buckets at two resolutions.  Running sums over the coarse
+bucket totals (a table bounded by the spread of the values, not their number)
+give the rows below each coarse bucket; running sums over the fine totals
+inside one coarse bucket (at most 1024 rows) give the rows below each fine
+bucket; a window within each fine bucket gives the rank inside it.  A fine
+bucket spans about 2.4e-7 of a value's magnitude, so a group holding a third of
+all rows, with continuous values, is spread over many tasks, and no window
+partition grows with the number of rows.
 Spark's ``percentile``/``median`` aggregates would hold a group's values in
 one task's memory.
 """
@@ -30,10 +34,14 @@ def value_histogram(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     )
 
 
-# Buckets per unit of sign(v) * log1p(|v|): each bucket spans about 0.025% of a
-# value's magnitude (or 0.00025 near zero), so consecutive integers up to a few
-# thousand and one-decimal ratings each get their own bucket.
+# Buckets per unit of sign(v) * log1p(|v|): each coarse bucket spans about
+# 0.025% of a value's magnitude (or 0.00025 near zero), so consecutive integers
+# up to a few thousand and one-decimal ratings each get their own bucket.  Fine
+# buckets split each coarse bucket in 2**FINE_BITS; the scales are powers of two,
+# so scaling is exact and a fine id shifted right is its coarse id.
 BUCKETS_PER_LOG_UNIT = 4096
+FINE_BITS = 10
+FINE_BUCKETS_PER_LOG_UNIT = BUCKETS_PER_LOG_UNIT << FINE_BITS
 
 _LONG_MAX = 2**63 - 1
 
@@ -78,28 +86,37 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
 def _cumulate(hist: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Adds ``below`` (rows with a smaller value) and ``n`` (group size) to a histogram.
 
-    ``below`` is the rows in the group's earlier buckets (a running sum over the
-    small bucket-total table) plus the rows before the value in its own bucket
-    (a window over that bucket only).  Both branches derive deterministically
-    from the histogram, so they agree even if a stage is recomputed.
+    ``below`` is the rows in the group's earlier coarse buckets, plus those in
+    earlier fine buckets of the same coarse bucket, plus the rows before the
+    value in its own fine bucket.  Each running sum is a window over a bounded
+    partition: the coarse totals of one group, the fine totals of one coarse
+    bucket, the distinct values of one fine bucket.  All branches derive
+    deterministically from the histogram, so they agree even if a stage is
+    recomputed.
     """
     keys = list(keys)
-    bucketed = hist.withColumn("_bucket", order_bucket(F.col(value).cast("double")))
-    totals = bucketed.groupBy(*keys, "_bucket").agg(F.sum("cnt").alias("_bucket_cnt"))
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = totals.select(
+    fine = order_bucket(F.col(value).cast("double"), FINE_BUCKETS_PER_LOG_UNIT)
+    bucketed = hist.withColumn("_fine", fine).withColumn("_coarse", F.shiftright("_fine", FINE_BITS))
+    fine_totals = bucketed.groupBy(*keys, "_coarse", "_fine").agg(F.sum("cnt").alias("_fine_cnt"))
+    coarse_totals = fine_totals.groupBy(*keys, "_coarse").agg(F.sum("_fine_cnt").alias("_coarse_cnt"))
+    before = Window.unboundedPreceding, Window.currentRow
+    by_coarse = Window.partitionBy(*keys).orderBy("_coarse").rowsBetween(*before)
+    coarse_offsets = coarse_totals.select(
         *keys,
-        "_bucket",
-        (F.sum("_bucket_cnt").over(earlier) - F.col("_bucket_cnt")).alias("_offset"),
-        F.sum("_bucket_cnt").over(Window.partitionBy(*keys)).alias("n"),
+        "_coarse",
+        (F.sum("_coarse_cnt").over(by_coarse) - F.col("_coarse_cnt")).alias("_coarse_offset"),
+        F.sum("_coarse_cnt").over(Window.partitionBy(*keys)).alias("n"),
     )
-    inside = (
-        Window.partitionBy(*keys, "_bucket")
-        .orderBy(value)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_fine = Window.partitionBy(*keys, "_coarse").orderBy("_fine").rowsBetween(*before)
+    fine_offsets = fine_totals.select(
+        *keys, "_coarse", "_fine", (F.sum("_fine_cnt").over(by_fine) - F.col("_fine_cnt")).alias("_fine_offset")
     )
+    offsets = join_on_keys(fine_offsets, coarse_offsets, [*keys, "_coarse"]).select(
+        *keys, "_fine", (F.col("_coarse_offset") + F.col("_fine_offset")).alias("_offset"), "n"
+    )
+    inside = Window.partitionBy(*keys, "_fine").orderBy(value).rowsBetween(*before)
     local = bucketed.withColumn("_local_below", F.sum("cnt").over(inside) - F.col("cnt"))
-    joined = join_on_keys(local, offsets, [*keys, "_bucket"])
+    joined = join_on_keys(local, offsets, [*keys, "_fine"])
     return joined.select(
         *keys,
         value,

@@ -118,9 +118,14 @@ def test_order_bucket_never_reorders(spark):
         0.5, 1.0, 1.0000000001, 2.0, 4.0, 8.0, 1024.0, 4096.0, 4097.0, 1e15, 1e300, float("inf"), float("nan"),
     ]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
-    rows = df.select("v", order_bucket("v").alias("b")).orderBy("v").collect()
+    rows = df.select("v", order_bucket("v").alias("b"), order_bucket("v", 4096 << 10).alias("f")).orderBy("v").collect()
     buckets = [r.b for r in rows]
     assert buckets == sorted(buckets)
+    fine = [r.f for r in rows]
+    assert fine == sorted(fine)
+    # For finite values a fine id shifted right by the fine bits is the coarse id.
+    finite = [(r.f, r.b) for r in rows if math.isfinite(r.v)]
+    assert [f >> 10 for f, _ in finite] == [b for _, b in finite]
 
 
 def test_exact_quantiles_continuous_hot_group(spark):
