@@ -166,10 +166,12 @@ def centred(sets: DataFrame) -> DataFrame:
     return placed.join(centres, key).where("item > b").select(F.col("item").alias("a"), "b").distinct()
 
 
-def across_groups(sets: DataFrame, parts: int) -> DataFrame:
-    """Pairs of sets in different groups that may link: they share one of the rarest tokens of each.
+def rarest_tokens(sets: DataFrame, parts: int) -> DataFrame:
+    """The tokens by which sets may link with one in another group: item, group, size, shared, token.
 
-    ``sets`` has item, group and tokens.
+    Two sets that link share one of the rarest tokens of each.  ``shared`` is the number of a set's
+    tokens, from this one on in order of rarity, that other groups have.  No overlap exceeds it if
+    this is the first token in common.  ``sets`` has item, group and tokens.
     """
 
     def read(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -187,13 +189,32 @@ def across_groups(sets: DataFrame, parts: int) -> DataFrame:
     tried = members.join(wide, "token").groupBy("item", "group", "size").agg(F.sort_array(F.collect_list(F.struct("groups", "token"))).alias("rarest"))
     unshared = F.col("size") - F.size("rarest")
     spare = F.floor(F.col("size") * (100 - LEAST_PERCENT) / 100)
+    few = F.slice("rarest", F.lit(1), (spare - unshared + 1).cast("int"))
     tried = tried.where(enough(F.size("rarest"), F.col("size"))).select(
-        "item", "group", "size", F.explode(F.slice("rarest", F.lit(1), (spare - unshared + 1).cast("int"))).alias("r")
+        "item", "group", "size", F.size("rarest").alias("all"), F.posexplode(few).alias("before", "r")
     )
-    tried = saved(tried.select("item", "group", "size", "r.token"), "rarest-tokens")
-    one, other = (tried.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("item", "group", "size")]) for s in "ab")
-    alike = "item_a > item_b AND group_a <> group_b AND 100 * least(size_a, size_b) >= {0} * greatest(size_a, size_b)"
-    return one.join(other, "token").where(alike.format(LEAST_PERCENT)).select(F.col("item_a").alias("a"), F.col("item_b").alias("b")).distinct()
+    tried = tried.withColumn("shared", F.col("all") - F.col("before"))
+    return saved(tried.select("item", "group", "size", "shared", "r.token"), "rarest-tokens")
+
+
+def pairs_across(some: DataFrame, others: DataFrame) -> DataFrame:
+    """Pairs of sets in different groups with a token in common whose shared tokens suffice for a link."""
+    columns = ("item", "group", "size", "shared")
+    one, other = (x.select("token", *[F.col(c).alias(f"{c}_{s}") for c in columns]) for x, s in ((some, "a"), (others, "b")))
+    enough = f"{100 + LEAST_PERCENT} * least(shared_a, shared_b) >= {LEAST_PERCENT} * (size_a + size_b)"
+    found = one.join(other, "token").where(f"item_a <> item_b AND group_a <> group_b AND {enough}")
+    return found.select(F.greatest("item_a", "item_b").alias("a"), F.least("item_a", "item_b").alias("b")).distinct()
+
+
+def regrouped(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``sets`` with their ``group``: the item's component in ``groups``, or else the item itself.
+
+    0 marks shared tokens, so groups are numbered from 1 up and from -1 down.
+    """
+    number = F.coalesce("component", "item")
+    others = [c for c in sets.columns if c != "group"]
+    found = sets.drop("group").join(groups.withColumnRenamed("node", "item"), "item", "left")
+    return found.select(*others, F.when(number >= 0, number + 1).otherwise(number).alias("group"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -241,14 +262,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = saved(texts.mapInPandas(full_sets, "item long, tokens array<long>"), "token-sets")
 
     close = saved(verified(centred(sets), sets), "links")
-    groups = connected_components(close).select(F.col("node").alias("item"), F.col("component").alias("group"))
-    # 0 marks shared tokens, so groups are numbered from 1 up and from -1 down.
-    number = F.coalesce("group", "item")
-    grouped = sets.join(groups, "item", "left").select("item", F.when(number >= 0, number + 1).otherwise(number).alias("group"), "tokens")
-    grouped = saved(grouped, "grouped-sets")
-    far = saved(verified(across_groups(grouped, parts), sets), "links")
-    if not far.isEmpty():
-        edges = groups.select(F.col("item").alias("a"), F.col("group").alias("b")).unionByName(far)
-        groups = connected_components(edges).select(F.col("node").alias("item"), F.col("component").alias("group"))
+    groups = connected_components(close)
+    tried = rarest_tokens(saved(regrouped(sets, groups), "grouped-sets"), parts)
+    # Each set first meets the one that has the token and fewest tokens of its own.  Sets with a
+    # passage in common link through that one if they link at all, so large families join up here.
+    own = F.col("size") - F.col("shared")
+    least = tried.groupBy("token").agg(F.min_by(F.struct("item", "group", "size", "shared"), F.struct(own, "item")).alias("of"))
+    for others in (least.select("token", "of.*"), None):
+        tried = saved(regrouped(tried, groups), "rarest-tokens")
+        far = saved(verified(pairs_across(tried, tried if others is None else others), sets), "links")
+        if not far.isEmpty():
+            edges = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(far)
+            groups = connected_components(edges)
+        # What two sets have of their own counts against a link, and nobody has less than the least.
+        bound = least.select("token", (F.col("of.size") - F.col("of.shared")).alias("least_own"))
+        possible = (100 - LEAST_PERCENT) * F.col("shared") >= LEAST_PERCENT * (own + F.col("least_own"))
+        tried = tried.join(bound, "token").where(possible).drop("least_own")
+    groups = groups.select(F.col("node").alias("item"), F.col("component").alias("group"))
     placed = distinct.join(groups, "item", "left").select(*key, F.coalesce("group", "item").alias("component"))
     return every.join(placed, key, "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

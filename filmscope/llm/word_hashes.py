@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Bytes of text that are hashed together; a longer text goes alone.
-TOGETHER = 2_000_000
+TOGETHER = 1_000_000
 
 FACTOR = 0x9E3779B97F4A7C15
 U = np.uint64
@@ -47,7 +47,7 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
     turns = np.diff(inside.astype(np.int8), prepend=0, append=0)
     starts, ends = np.flatnonzero(turns == 1), np.flatnonzero(turns == -1)
-    exponent = max(21, len(data).bit_length())
+    exponent = max(20, len(data).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(byte_values()[data] * powers(FACTOR, exponent)[: len(data)], out=sums[1:])
     inverse = powers(pow(FACTOR, -1, 2**64), exponent)
