@@ -14,8 +14,9 @@ def floor_bucket(c: str | Column, width: int = 10) -> Column:
     """Lower edge of the ``width``-wide bin holding the value, as int (decades, runtime bins).
 
     ``floor`` rounds toward minus infinity, so negative values land in the right bin.
+    A bin edge beyond the range of int gives NULL.
     """
-    return (F.floor(_col(c) / width) * width).cast("int")
+    return (F.floor(_col(c) / width) * width).try_cast("int")
 
 
 def cut_bins(c: str | Column, edges: Sequence[float], labels: Sequence[str]) -> Column:

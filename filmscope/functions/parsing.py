@@ -42,8 +42,9 @@ NUMBER_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 # A bracketed list of single- or double-quoted strings, e.g. ['Drama', "Kids' Film"].
-_QUOTED = r"""('([^'\\]|\\.)*'|"([^"\\]|\\.)*")"""
-TAG_LIST_PATTERN = rf"^\s*\[\s*({_QUOTED}\s*(,\s*{_QUOTED}\s*)*)?\]\s*$"
+# The repeats never give back what they took, so a long tag or list needs no deep stack.
+_QUOTED = r"""(?:'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+")"""
+TAG_LIST_PATTERN = rf"^\s*\[\s*(?:{_QUOTED}(?:\s*,\s*{_QUOTED})*+)?\s*\]\s*$"
 
 
 def _col(c: str | Column) -> Column:
@@ -71,6 +72,11 @@ def to_number(c: str | Column, integer: bool = False) -> Column:
     return value
 
 
+def to_long(c: str | Column) -> Column:
+    """Text of a whole number to long, exact over its whole range; ``7.0`` is 7 and other text NULL."""
+    return F.coalesce(F.trim(_col(c)).try_cast("long"), to_number(c).try_cast("long"))
+
+
 def to_iso_date(c: str | Column) -> Column:
     """A valid calendar date written exactly as YYYY-MM-DD, else NULL."""
     c = _col(c)
@@ -95,12 +101,14 @@ def format_tag_list(c: str | Column) -> Column:
     """``array<string>`` back to list-literal text, the inverse of ``parse_tag_list``.
 
     A tag holding an apostrophe is written in double quotes, as Python's repr does.
+    Backslashes, and double quotes within double quotes, get a backslash in front.
     """
     c = _col(c)
-    quoted = F.transform(
-        c,
-        lambda t: F.when(F.instr(t, "'") > 0, F.concat(F.lit('"'), t, F.lit('"'))).otherwise(
-            F.concat(F.lit("'"), t, F.lit("'"))
-        ),
-    )
+
+    def quote(t: Column) -> Column:
+        plain = F.replace(t, F.lit("\\"), F.lit("\\\\"))
+        double = F.concat(F.lit('"'), F.replace(plain, F.lit('"'), F.lit('\\"')), F.lit('"'))
+        return F.when(F.instr(t, "'") > 0, double).otherwise(F.concat(F.lit("'"), plain, F.lit("'")))
+
+    quoted = F.transform(c, quote)
     return F.when(c.isNotNull(), F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]")))

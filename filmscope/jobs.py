@@ -8,13 +8,15 @@ is to produce a table, the write to the session's shared workspace.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmscope.plans import cleaning, finance, genres, inputs, rating_model, ratings, shorts, updates, volume
 from filmscope.sources import catalog
 from filmscope.sources.csv_io import export_films_csv as _export_csv
-from filmscope.sources.workspace import materialize, reuse, workspace_path, write_table
+from filmscope.sources.workspace import materialize, reuse, workspace_path
 from filmscope.streaming import catalog_stream, changelog, feeds
 
 
@@ -78,7 +80,7 @@ def year_source_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_films_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write films as CSV with a byte order mark and return the file read back."""
-    return _export_csv(films(spark, source_dir), workspace_path(spark, "films_csv"))
+    return _export_csv(films(spark, source_dir), workspace_path(spark, "films_csv", f"version={time.time_ns()}"))
 
 
 # --- volume and runtime ----------------------------------------------------------
@@ -247,7 +249,7 @@ def apply_title_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Winning change per title; the films table with the changes applied is written too."""
     updates_plan = updates.update_winners(catalog.read_title_updates(spark, source_dir))
     winners = materialize(updates_plan, workspace_path(spark, "title_winners"))
-    write_table(updates.films_after_updates(films(spark, source_dir), winners), workspace_path(spark, "films_updated"))
+    materialize(updates.films_after_updates(films(spark, source_dir), winners), workspace_path(spark, "films_updated"))
     return updates.with_catalog_membership(winners, _raw(spark, source_dir, ["id"]))
 
 
@@ -277,7 +279,7 @@ def genre_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_medians(spark: SparkSession, source_dir: str) -> DataFrame:
     rated = _rated(spark, source_dir)
-    base = reuse(rating_model.base_features(rated))
+    base = reuse(rating_model.base_features(rated.select(*rating_model.MODEL_COLUMNS)))
     scores = rating_model.person_reputation_scores(base)
     defaults = {r["role"]: r["score"] for r in scores.filter("name IS NULL").collect()}
     return rating_model.feature_medians(rating_model._attach_scores(base, scores, defaults))
@@ -312,7 +314,7 @@ def _held_out_predictions(spark: SparkSession, source_dir: str, params=None) ->
 
 def rating_model_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     rated, trained, scored = _held_out_predictions(spark, source_dir)
-    n_features = len(trained.fit.feature_names)
+    n_features = len(rating_model.feature_names(trained.fit))
     sides = rated.agg(
         F.count_if(~rating_model.split_flag()).alias("n_train"), F.count_if(rating_model.split_flag()).alias("n_test")
     )

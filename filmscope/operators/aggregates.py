@@ -90,58 +90,46 @@ def qualify_groups(
 
     The mean is tested exactly as ``sum >= min_mean * n`` in decimal arithmetic,
     so a mean of exactly the threshold passes whatever the summation order.
-    Values are decimals with up to six fractional digits.
+    Values are decimals with up to six fractional digits.  A group with a value
+    too large for that is tested by its mean in floating point.
     """
-    dec = F.col(col).cast("decimal(20,6)")
+    dec = F.col(col).try_cast("decimal(20,6)")
     g = (
         _non_null_keys(df, keys)
         .filter(F.col(col).isNotNull())
         .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(dec).alias("_sum"), F.avg(col).alias("mean"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(dec).alias("_sum"), F.count(dec).alias("_exact"), F.avg(col).alias("mean"))
     )
     cond = F.col("n") >= min_count
     if min_mean is not None:
-        cond = cond & (F.col("_sum") >= F.lit(min_mean).cast("decimal(20,6)") * F.col("n"))
-    return g.filter(cond).drop("_sum")
+        exact = F.col("_sum") >= F.lit(min_mean).cast("decimal(20,6)") * F.col("n")
+        cond = cond & F.when(F.col("_exact") == F.col("n"), exact).otherwise(F.col("mean") >= min_mean)
+    return g.filter(cond).drop("_sum", "_exact")
 
 
-def crosstab_counts(df: DataFrame, row: str, col: str, name: str = "n", max_columns: int = 10000) -> DataFrame:
+def crosstab_counts(df: DataFrame, row: str, col: str, name: str = "n") -> DataFrame:
     """Counts over every observed row value x every observed column value, zero-filled."""
     base = _non_null_keys(df, [row, col])
-    # The sparse counts feed both the vocabulary fetch and the grid; checkpoint
-    # them so the input is scanned once.
+    # The sparse counts feed both the row values and the grid; checkpoint them
+    # so the input is scanned once.
     counts = reuse(base.groupBy(row, col).agg(F.count(F.lit(1)).alias(name)))
-    return zero_fill(counts, row, col, name, max_columns)
+    return zero_fill(counts, row, col, name)
 
 
-def zero_fill(counts: DataFrame, row: str, col: str, name: str = "n", max_columns: int = 10000) -> DataFrame:
+def zero_fill(counts: DataFrame, row: str, col: str, name: str = "n") -> DataFrame:
     """Sparse ``row, col, name`` counts completed to every observed row x column pair with 0.
 
-    The column values (a tag vocabulary, a handful of labels) are fetched once
-    and checked against ``max_columns``; each observed row value is then
-    expanded over them with a generator, and the sparse counts are left-joined
-    onto that grid.  The grid is the output itself, so it grows only with the
-    number of distinct row and column values, never with the input rows.
+    The row axis is a period (decades or years within fixed bounds), so its few
+    values are fetched and each column value, of which there may be any number,
+    is expanded over them.  The sparse counts are left-joined onto that grid.
     """
-    values = distinct_values(counts, col, max_columns)
-    if not values:
+    periods = sorted(r[0] for r in counts.select(row).distinct().collect())
+    if not periods:
         return counts
-    grid = counts.select(row).distinct().select(row, F.explode(F.array(*[F.lit(v) for v in values])).alias(col))
+    grid = counts.select(col).distinct().select(F.explode(F.array(*[F.lit(v) for v in periods])).alias(row), col)
     return grid.join(counts, [row, col], "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)))
 
 
-def distinct_values(df: DataFrame, col: str, limit: int) -> list:
-    """Sorted distinct non-NULL values of a low-cardinality column, fetched to the driver.
-
-    Fails rather than fetch more than ``limit`` values, so an unexpectedly wide
-    column cannot flood the driver.
-    """
-    rows = df.select(col).filter(F.col(col).isNotNull()).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{col} has more than {limit} distinct values")
-    return sorted(r[0] for r in rows)
-
-
 def column_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``column_name, n, mean, median, min, max`` over the whole table for each column.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmscope.functions.expressions import COMPLEXITY_LABELS, complexity_class, floor_bucket, tag_count
+from filmscope.functions.expressions import complexity_class, floor_bucket, tag_count
 from filmscope.functions.parsing import parse_tag_list, to_number
 from filmscope.operators.aggregates import crosstab_counts, group_mean
 from filmscope.operators.joins import top_groups
@@ -59,7 +59,7 @@ def genre_count_trend(raw: DataFrame) -> DataFrame:
 def genre_complexity_mix(raw: DataFrame) -> DataFrame:
     """``release_year, complexity, n, pct``: single/dual/multi-genre shares per year, zero-filled."""
     lines = _known_tag_lines(raw).withColumn("complexity", complexity_class("n_genres"))
-    grid = crosstab_counts(lines, "release_year", "complexity", "n", max_columns=len(COMPLEXITY_LABELS))
+    grid = crosstab_counts(lines, "release_year", "complexity", "n")
     return row_share(grid, ["release_year"], "n", "pct").select("release_year", "complexity", "n", "pct")
 
 

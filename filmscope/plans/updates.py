@@ -82,15 +82,18 @@ def films_after_updates(films: DataFrame, winners: DataFrame) -> DataFrame:
 
     Lines of changed ids are replaced: deletes remove the title, upserts put in
     the winner's line if it passes the films cleaning rules.  The update feed
-    carries no ``original_language``/``overview``, so upserted lines have them
-    NULL.  Applying the same winners again gives the same table.
+    carries no ``original_language``/``overview``, so upserted lines keep those of
+    the title's present line (of repeated lines, the greatest; NULL for a new
+    title).  Applying the same winners again gives the same table.
     """
+    names = [f.name for f in PASS_THROUGH_FIELDS]
+    present = films.groupBy("id").agg(F.max(F.struct(*names)).alias("_kept"))
     changed = winners.select("id")
     kept = films.join(changed, "id", "left_anti")
-    upserts = winners.filter(~F.col("is_deleted")).select(
+    upserts = winners.filter(~F.col("is_deleted")).join(present, "id", "left").select(
         "id",
         *VALUE_COLUMNS,
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in PASS_THROUGH_FIELDS],
+        *[F.col("_kept")[name].alias(name) for name in names],
     )
     cleaned = clean_feature_films(upserts.select(*RAW_COLUMNS))
     return kept.select(*RAW_COLUMNS).unionByName(cleaned)

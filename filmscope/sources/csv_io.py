@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filmscope.functions.parsing import format_tag_list, parse_tag_list, to_number
+from filmscope.functions.parsing import format_tag_list, parse_tag_list, to_long, to_number
 from filmscope.sources.catalog import ALL_TEXT_SCHEMA, RAW_CATALOG_SCHEMA
 
 BOM = "\ufeff"
@@ -60,24 +60,23 @@ def read_raw_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     for f in RAW_CATALOG_SCHEMA.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.LongType):
-            c = to_number(c).cast("long")
+            c = to_long(c)
         elif isinstance(f.dataType, T.DoubleType):
             c = to_number(c)
         cols.append(c.alias(f.name))
     return text.select(*cols)
 
 
-FILMS_CSV_TYPES = {
-    "id": "long",
-    "release_year": "double",
-    "runtime": "double",
-    "budget": "double",
-    "revenue": "double",
-    "AverageRating": "double",
-    "vote_average": "double",
-    "vote_count": "double",
-    "overview_sentiment": "double",
-}
+FILMS_CSV_DOUBLES = (
+    "release_year",
+    "runtime",
+    "budget",
+    "revenue",
+    "AverageRating",
+    "vote_average",
+    "vote_count",
+    "overview_sentiment",
+)
 
 
 def export_films_csv(films: DataFrame, path: str) -> DataFrame:
@@ -86,25 +85,14 @@ def export_films_csv(films: DataFrame, path: str) -> DataFrame:
     ``genres_list`` stays list-literal text in the result.
     """
     write_catalog_csv(films, path)
-    back = read_catalog_csv(films.sparkSession, path)
-    return back.select(
-        *[
-            (to_number(c).cast(FILMS_CSV_TYPES[c]) if c in FILMS_CSV_TYPES else F.col(c)).alias(c)
-            for c in back.columns
-        ]
-    )
+    return _typed(read_catalog_csv(films.sparkSession, path))
+
+
+def _typed(text: DataFrame) -> DataFrame:
+    """Films as CSV text, with their numbers typed."""
+    return text.withColumns({"id": to_long("id")} | {c: to_number(c) for c in FILMS_CSV_DOUBLES})
 
 
 def films_from_csv(spark: SparkSession, path: str) -> DataFrame:
     """Films exported by ``export_films_csv``, with the tag list parsed back into an array."""
-    back = read_catalog_csv(spark, path)
-    return back.select(
-        *[
-            (
-                to_number(c).cast(FILMS_CSV_TYPES[c])
-                if c in FILMS_CSV_TYPES
-                else parse_tag_list(c) if c == "genres_list" else F.col(c)
-            ).alias(c)
-            for c in back.columns
-        ]
-    )
+    return _typed(read_catalog_csv(spark, path)).withColumn("genres_list", parse_tag_list("genres_list"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,7 +55,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` and read it back, cutting the lineage at a durable table."""
+    """Write ``df`` as a new version of the table at ``path`` and read it back.
+
+    Each run writes a folder of its own, named by its time, so results of earlier
+    runs stay readable and a crash leaves the last version as it was.  The newest
+    version is the last by name.  This also cuts the lineage at a durable table.
+    """
+    path = os.path.join(path, f"version={time.time_ns()}")
     write_table(df, path, partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else df.sparkSession.read.parquet(path)
 

@@ -33,3 +33,9 @@ def raw_catalog(spark, rows, **fixed):
 
 def edge_catalog(spark):
     return raw_catalog(spark, EDGE_ROWS)
+
+
+def raw_frame(spark, rows):
+    """A raw catalog DataFrame from dicts; columns that a row lacks are NULL, but for title and date."""
+    known = {"title": "T", "release_date": "1999-01-01"}
+    return spark.createDataFrame([tuple((known | r).get(c) for c in RAW_COLUMNS) for r in rows], RAW_CATALOG_SCHEMA)

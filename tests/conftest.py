@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-data folders and DuckDB views."""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
@@ -8,15 +8,7 @@ import tempfile
 import pytest
 
 from filmscope.session import build_session
-
-TABLES = ("film_titles", "title_updates", "rating_snapshots")
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
+from source_tables import data_root
 
 
 @pytest.fixture(scope="session")
@@ -42,17 +34,6 @@ def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
 
 
-def duckdb_for(source_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(source_dir, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture
 def tmp_dir() -> str:
     return tempfile.mkdtemp(prefix="filmscope-case-")

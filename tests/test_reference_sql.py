@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
-from conftest import duckdb_for
 from compare import assert_same_rows
 from filmscope import jobs
 from filmscope.sql import oracle_names, oracle_sql
+from source_tables import data_root, duckdb_for
 
 # Jobs that train or load the rating model are compared elsewhere.
 NAMES = oracle_names()
@@ -16,10 +18,6 @@ NAMES = oracle_names()
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, name, folder):
-    import os
-
-    from conftest import data_root
-
     source = os.path.join(data_root(), folder)
     df = getattr(jobs, name)(spark, source)
     con = duckdb_for(source)
