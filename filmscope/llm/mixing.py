@@ -24,6 +24,10 @@ from filmscope.llm.text_columns import words
 LABELLED_SAMPLE = 10_000
 #: Numbers that words are hashed to for the classifier.
 WORD_FEATURES = 1 << 14
+#: Where a text is cut for the classifier: at white space, and between letters and other characters.
+PIECE_ENDS = r"\s+|(?<=\p{L})(?=\P{L})|(?<=\P{L})(?=\p{L})"
+#: Weight of the penalty on the sum of the classifier's coefficients, which leaves few words to decide.
+SPARSITY = 0.005
 #: Steps after which fitting ends, and the miss of the targets, as a share of all tokens, that is good enough.
 MOST_STEPS, TOLERANCE = 25, 1e-6
 
@@ -35,10 +39,11 @@ def memberships(docs: DataFrame, labelled: DataFrame, domains: list[str], most:
     classifier has nothing to tell apart: then every document has the labels' own proportions, and
     equal shares if there are none.
     """
+    pieces = F.split(F.lower(F.coalesce("text", F.lit(""))), PIECE_ENDS)
     counted = saved(
-        HashingTF(numFeatures=WORD_FEATURES, binary=True, inputCol="words", outputCol="features")
-        .transform(docs.select("doc_id", words(F.col("text")).alias("words")))
-        .select("doc_id", F.size("words").cast("long").alias("n_tokens"), "features"),
+        HashingTF(numFeatures=WORD_FEATURES, binary=True, inputCol="pieces", outputCol="features")
+        .transform(docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_tokens"), pieces.alias("pieces")))
+        .select("doc_id", "n_tokens", "features"),
         "word-counts",
     )
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
@@ -53,7 +58,7 @@ def memberships(docs: DataFrame, labelled: DataFrame, domains: list[str], most:
     if len(known) < 2:
         fixed = [known.get(i, 0 if known else 1) for i in range(len(domains))]
         return counted.select("doc_id", "n_tokens", F.array(*[F.lit(float(n / sum(fixed))) for n in fixed]).alias("shares"))
-    model = LogisticRegression(family="multinomial", regParam=0.002, maxIter=30).fit(sample)
+    model = LogisticRegression(family="multinomial", regParam=SPARSITY, elasticNetParam=1.0, maxIter=30).fit(sample)
     shares = vector_to_array("probability")
     every = F.array(*[F.coalesce(F.get(shares, F.lit(i)), F.lit(0.0)) for i in range(len(domains))])
     return model.transform(counted).select("doc_id", "n_tokens", every.alias("shares"))

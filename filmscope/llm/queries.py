@@ -87,7 +87,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 #: Wanted shares of tokens by domain; good documents keep theirs.
-MIXTURE = {"good": 0.91, "poor": 0.03, "toxic": 0.06}
+MIXTURE = {"good": 0.94, "poor": 0.03, "toxic": 0.03}
 
 
 def document_domains(labels: DataFrame) -> DataFrame:

@@ -29,9 +29,9 @@ def test_held_out_toxic_and_poor_documents_lose_weight(spark, sf01):
     rates = queries.mixed_rates(docs, labels.where("doc_id % 2 = 0"))
     held = rates.join(queries.document_domains(labels.where("doc_id % 2 = 1")), "doc_id")
     found = {r["domain"]: r for r in held.groupBy("domain").agg(F.mean("rate").alias("rate"), F.mean((F.col("rate") >= 0.5).cast("int")).alias("stay")).collect()}
-    assert found["good"]["stay"] > 0.88
-    assert found["toxic"]["rate"] < 0.6 * found["good"]["rate"]
-    assert found["poor"]["rate"] < 0.6 * found["good"]["rate"]
+    assert found["good"]["stay"] > 0.98
+    assert found["toxic"]["stay"] < 0.35
+    assert found["poor"]["stay"] < 0.3
 
 
 def test_missing_labels_and_texts(spark):
