@@ -24,8 +24,8 @@ from filmscope.llm.text_columns import words
 LABELLED_SAMPLE = 10_000
 #: Numbers that words are hashed to for the classifier.
 WORD_FEATURES = 1 << 14
-#: Where a text is cut for the classifier: at white space, and between letters and other characters.
-PIECE_ENDS = r"\s+|(?<=\p{L})(?=\P{L})|(?<=\P{L})(?=\p{L})"
+#: What the classifier takes as words: runs of letters, and runs of other characters between them.
+PIECE = r"\p{L}++|[^\p{L}\s]++"
 #: Weight of the penalty on the sum of the classifier's coefficients, which leaves few words to decide.
 SPARSITY = 0.005
 #: Steps after which fitting ends, and the miss of the targets, as a share of all tokens, that is good enough.
@@ -39,7 +39,7 @@ def memberships(docs: DataFrame, labelled: DataFrame, domains: list[str], most:
     classifier has nothing to tell apart: then every document has the labels' own proportions, and
     equal shares if there are none.
     """
-    pieces = F.split(F.lower(F.coalesce("text", F.lit(""))), PIECE_ENDS)
+    pieces = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(PIECE), F.lit(0))
     counted = saved(
         HashingTF(numFeatures=WORD_FEATURES, binary=True, inputCol="pieces", outputCol="features")
         .transform(docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_tokens"), pieces.alias("pieces")))
