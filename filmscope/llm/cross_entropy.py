@@ -21,16 +21,14 @@ from filmscope.llm.word_hashes import FACTOR, U, in_portions, scramble, word_has
 
 #: Numbers that words are hashed to, and pairs of neighbouring words.
 WORDS, PAIRS = 1 << 17, 1 << 19
-#: Documents that the target model is built from, at most: a fixed choice by hash of the id.
-TARGET_SAMPLE = 20_000
 #: Weight of the single-word estimate against the counts of pairs, in words.
 PRIOR = 5.0
 
 
-def mark_target(docs: DataFrame, target: DataFrame, most: int = TARGET_SAMPLE) -> DataFrame:
-    """doc_id, text and whether the document is one of at most ``most`` of the ids in ``target``."""
-    chosen = target.select(F.col("doc_id").alias("_id")).distinct().orderBy(F.xxhash64("_id"), "_id").limit(most)
-    return docs.join(F.broadcast(chosen), docs["doc_id"] == F.col("_id"), "left").select(
+def mark_target(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """doc_id, text and whether the document's id is in ``target``."""
+    chosen = target.select(F.col("doc_id").alias("_id")).distinct()
+    return docs.join(chosen, docs["doc_id"] == F.col("_id"), "left").select(
         docs["doc_id"], F.col("_id").isNotNull().alias("in_target"), docs["text"]
     )
 

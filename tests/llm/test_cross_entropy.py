@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from filmscope.llm import cross_entropy
 from filmscope.llm.word_hashes import word_hashes
@@ -27,6 +28,13 @@ def test_held_out_documents_of_the_target_score_lower(spark, sf01):
     assert (own[:, None] < other).mean() > 0.95
 
 
+def test_every_document_of_a_large_target_counts(spark):
+    text = F.concat_ws(" ", F.concat(F.lit("a"), F.col("id") % 1_000), F.concat(F.lit("b"), F.col("id") % 77))
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    scores = cross_entropy.score(cross_entropy.mark_target(docs, docs))
+    assert scores.where("score = 0").count() == 25_000
+
+
 def test_odd_documents_have_defined_scores(spark):
     rows = [(1, None), (2, ""), (3, "one"), (4, "one two three two one"), (4, "one two"), (None, "two three")]
     docs = spark.createDataFrame([(*r, 0.5) for r in rows], "doc_id long, text string, score double")
