@@ -35,6 +35,15 @@ def test_every_document_of_a_large_target_counts(spark):
     assert scores.where("score = 0").count() == 25_000
 
 
+def test_words_never_share_counts(spark):
+    """Words that no other document has are all equally unlikely, however many there are."""
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(40)), lambda i: F.concat_ws("-", "id", i)), " ")
+    docs = spark.range(10_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    found = cross_entropy.score(cross_entropy.mark_target(docs, docs)).toPandas()
+    for loss in (found.target_loss, found.corpus_loss):
+        assert np.allclose(loss, np.log(400_000 - 40 + 400_000), rtol=1e-9)
+
+
 def test_odd_documents_have_defined_scores(spark):
     rows = [(1, None), (2, ""), (3, "one"), (4, "one two three two one"), (4, "one two"), (None, "two three")]
     docs = spark.createDataFrame([(*r, 0.5) for r in rows], "doc_id long, text string, score double")
