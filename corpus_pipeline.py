@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmscope.llm import byte_pair, line_dedup, near_duplicates, quality_rules
-from filmscope.llm.queries import mixed_rates
+from filmscope.llm import byte_pair, line_dedup, mixing, near_duplicates, quality_rules
+from filmscope.llm.queries import domain_shares
 from filmscope.llm.tables import corpus_table, saved
 
 #: Documents whose sampling rate is at least this stay; rates are rounded to whole documents.
 LEAST_RATE = 0.5
+#: Parts of each domain's tokens to keep, so that toxic text goes from a corpus that has little of it too.
+KEPT_PARTS = {"good": 1.0, "poor": 0.1, "toxic": 0.1}
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,8 +41,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the wanted mixture of domains has room for."""
-    rates = mixed_rates(docs, corpus_table(spark, folder, "labels"))
+    """Documents that stay when poor and toxic text is brought down to its part."""
+    rates = mixing.fit_parts(domain_shares(docs, corpus_table(spark, folder, "labels")), KEPT_PARTS)
     return docs.join(rates.where(F.col("rate") < LEAST_RATE).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -10,6 +10,8 @@ gives a document's rate from its shares alone, a step is one aggregation over a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -28,6 +30,8 @@ WORD_FEATURES = 1 << 14
 PIECE = r"\p{L}++|[^\p{L}\s]++"
 #: Weight of the penalty on the sum of the classifier's coefficients, which leaves few words to decide.
 SPARSITY = 0.005
+#: Share in a domain from which a document's text counts as recognised.
+LEAST_SHARE = 0.2
 #: Steps after which fitting ends, and the miss of the targets, as a share of all tokens, that is good enough.
 MOST_STEPS, TOLERANCE = 25, 1e-6
 
@@ -93,10 +97,29 @@ def fit_rates(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
     without tokens get the rate of their shares too.  If no rates meet the targets, the nearest
     that were found are returned.
     """
-    moved = np.zeros(len(weights))
-    totals, overlaps = expected_tokens(docs, moved)
     wanted = np.array(list(weights.values()))
-    target, all_tokens = totals[0] * wanted / wanted[0], totals.sum()
+    return meet_targets(docs, len(wanted), lambda totals: totals[0] * wanted / wanted[0])
+
+
+def fit_parts(docs: DataFrame, parts: dict[str, float]) -> DataFrame:
+    """As ``fit_rates``, with each domain brought to a part of the tokens recognised as its own.
+
+    ``parts`` are in the order of ``shares``.  A domain loses the same part whether it is rare or
+    frequent.  Small shares of many documents are doubt, not text of the domain, and stay out of
+    the targets: otherwise a domain that is hardly there would take other documents with it.
+    """
+    lost = 1 - np.array(list(parts.values()))
+    share = lambda k: F.get("shares", F.lit(k))
+    own = [F.sum(F.when(share(k) >= LEAST_SHARE, F.col("n_tokens") * share(k))) for k in range(len(lost))]
+    recognised = np.array([x or 0.0 for x in docs.agg(*own).first()])
+    return meet_targets(docs, len(lost), lambda totals: totals - lost * recognised)
+
+
+def meet_targets(docs: DataFrame, domains: int, targets: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``docs`` with the rates that bring the domains' expected tokens to ``targets`` of those they have."""
+    moved = np.zeros(domains)
+    totals, overlaps = expected_tokens(docs, moved)
+    target, all_tokens = targets(totals), totals.sum()
     length = 1.0
     for _ in range(MOST_STEPS):
         miss = totals - target

@@ -96,10 +96,14 @@ def document_domains(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", domain.alias("domain")).where("domain IS NOT NULL")
 
 
+def domain_shares(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every document's tokens and its shares in the domains of the mixture."""
+    return saved(mixing.memberships(docs, document_domains(labels), list(MIXTURE)), "memberships")
+
+
 def mixed_rates(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Every document's domain shares and the rate at which to sample it for the wanted mixture."""
-    members = saved(mixing.memberships(docs, document_domains(labels), list(MIXTURE)), "memberships")
-    return mixing.fit_rates(members, MIXTURE)
+    return mixing.fit_rates(domain_shares(docs, labels), MIXTURE)
 
 
 def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
