@@ -390,9 +390,11 @@ def stream_latest_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_title_updates_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Winning change per title so far; the films table with the changes applied is written too."""
     checkpoint, out = changelog.stream_dirs(spark, "title_updates", source_dir)
     changelog.run_to_end(feeds.start_title_updates(spark, source_dir, out, checkpoint))
     winners = feeds.current_winners(spark, out)
+    materialize(feeds.current_films(films(spark, source_dir), winners), workspace_path(spark, "films_streamed"))
     return updates.with_catalog_membership(winners, _raw(spark, source_dir, ["id"]))
 
 

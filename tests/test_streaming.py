@@ -11,8 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import assert_same_rows
+from filmscope import jobs
 from filmscope.plans import cleaning, genres, updates, volume
-from filmscope.sources.catalog import RATING_SNAPSHOTS_SCHEMA, read_table
+from filmscope.sources.catalog import RATING_SNAPSHOTS_SCHEMA, read_table, read_title_updates
 from filmscope.streaming import catalog_stream, changelog, feeds
 
 
@@ -135,3 +136,11 @@ def test_title_update_stream_matches_batch(spark, sf01, tmp_dir):
     volume_rows = {(r.day, r.kind): (r.n_messages, r.n_late) for r in feeds.current_update_volume(spark, out2).collect()}
     distinct_ids = batch.select("update_id").distinct().count()
     assert sum(v[0] for v in volume_rows.values()) == distinct_ids
+
+
+def test_streamed_changes_reach_the_films_table(spark, sf001, monkeypatch):
+    written, write = [], jobs.materialize
+    monkeypatch.setattr(jobs, "materialize", lambda df, path: written.append(write(df, path)) or written[-1])
+    jobs.stream_title_updates_upsert(spark, sf001)
+    expected = updates.films_after_updates(jobs.films(spark, sf001), updates.update_winners(read_title_updates(spark, sf001)))
+    assert sorted(map(repr, written[-1].collect())) == sorted(map(repr, expected.collect()))
