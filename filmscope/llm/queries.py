@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmscope.llm import byte_pair, cross_entropy, dialogues, inner_products, line_dedup, mixing, near_duplicates, quality_rules, sharding, token_rollup
+from filmscope.llm import byte_pair, cross_entropy, dialogues, inner_products, line_dedup, mixing, near_duplicates, quality_rules, sharding, token_rollup, warc
 from filmscope.llm.tables import corpus_table, saved
 from filmscope.sources.workspace import workspace_path
 
@@ -111,3 +111,18 @@ def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
     rates = mixed_rates(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "labels"))
     shares = [F.get("shares", F.lit(i)).alias(f"{name}_share") for i, name in enumerate(MIXTURE)]
     return rates.select("doc_id", "n_tokens", *shares, "rate")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What web archives of all pages hold: sizes and digests of payloads, and which page repeats which."""
+    pages = corpus_table(spark, folder, "pages").select(F.col("page_id").alias("id"), "url", F.col("html").alias("payload"))
+    path = workspace_path(spark, "corpus", f"archives-{uuid.uuid4().hex}")
+    warc.write_archives(pages, path)
+    page = lambda name: F.regexp_extract(name, r"urn:page:(-?\d+)", 1).try_cast("long")
+    size, digest = F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")
+    records = warc.read_archives(spark, path).select(page("record_id").alias("page_id"), F.col("type").alias("record_type"), page("refers_to").alias("refers_to"), size, digest)
+    records = saved(records, "archived-pages")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    originals = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    repeats = records.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to").join(originals, "refers_to", "left")
+    return records.where("record_type = 'response'").select(columns).unionByName(repeats.select(columns))
