@@ -166,7 +166,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         content_length(head).alias("length"),
         "value",
     )
-    cut = saved(cut, "archive-pieces")
+    cut = saved(cut, "archive-pieces", "zstd")
     parts = saved(record_pieces(cut.drop("value")), "record-parts")
     found = cut.join(parts, "place", "left")
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("at", "value")))["value"], BETWEEN)
