@@ -13,59 +13,77 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmscope.llm.tables import saved
-from filmscope.llm.text_columns import words
+from filmscope.llm.text_columns import let, words
 
-#: Labelled documents that the classifier is fitted on, at most: a fixed choice by hash of the id.
-LABELLED_SAMPLE = 10_000
-#: Numbers that words are hashed to for the classifier.
-WORD_FEATURES = 1 << 14
+#: Labelled documents that the classifier is fitted on, at most: as many of each domain, a fixed choice by hash of the id.
+LABELLED_SAMPLE = 12_000
 #: What the classifier takes as words: runs of letters, and runs of other characters between them.
 PIECE = r"\p{L}++|[^\p{L}\s]++"
-#: Weight of the penalty on the sum of the classifier's coefficients, which leaves few words to decide.
-SPARSITY = 0.005
-#: Share in a domain from which a document's text counts as recognised.
-LEAST_SHARE = 0.2
+#: Letters at a word's start that count as a feature too, so that forms of a telling word support each other.
+START = 5
+#: Labelled documents that must have a feature for it to count, and the weight of the penalty on all coefficients' sum.
+LEAST_DOCUMENTS, SPARSITY = 3, 0.0003
 #: Steps after which fitting ends, and the miss of the targets, as a share of all tokens, that is good enough.
 MOST_STEPS, TOLERANCE = 25, 1e-6
 
 
+def features(text: Column) -> Column:
+    """The words of ``text`` in lower case, and the starts of longer ones."""
+    pieces = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(PIECE), F.lit(0))
+    starts = lambda all_pieces: F.transform(F.filter(all_pieces, lambda p: F.length(p) > START), lambda p: F.concat(F.left(p, F.lit(START)), F.lit("-")))
+    return let(pieces, lambda found: F.concat(found, starts(found)))
+
+
+def labelled_sample(docs: DataFrame, labelled: DataFrame, domains: list[str], most: int) -> tuple[DataFrame, dict[int, int]]:
+    """Label and pieces of up to ``most`` labelled documents, as many of each domain, and how many each domain has in all."""
+    number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
+    known = labelled.where(F.col("domain").isin(domains) & F.col("doc_id").isNotNull()).select("doc_id", number.cast("double").alias("label"))
+    known = saved(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "known-domains")
+    totals = {int(r["label"]): r["count"] for r in known.groupBy("label").count().collect()}
+    chosen = known.limit(0)
+    for label in totals:
+        of_one = known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most // len(domains))
+        chosen = chosen.unionByName(of_one)
+    return saved(docs.join(F.broadcast(chosen), "doc_id").select("label", features(F.col("text")).alias("pieces")), "labelled-words"), totals
+
+
 def memberships(docs: DataFrame, labelled: DataFrame, domains: list[str], most: int = LABELLED_SAMPLE) -> DataFrame:
     """doc_id, n_tokens (words) and ``shares``, the probability of each domain in turn.
 
-    ``labelled`` has doc_id and ``domain``.  Without labels of two domains at least, the
-    classifier has nothing to tell apart: then every document has the labels' own proportions, and
-    equal shares if there are none.
+    ``labelled`` has doc_id and ``domain``; a document with two labels counts for both.  The classifier sees the words'
+    frequencies and weighs the domains alike, so it learns rare ones too; its shares are then corrected for how frequent
+    each domain is among labelled documents.  Without labels of two domains at least, it has nothing to tell apart: then
+    every document has the labels' own proportions, and equal shares if there are none.  A NULL text is an empty one, and
+    repeated rows stay.  Other columns play no part.
     """
-    pieces = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(PIECE), F.lit(0))
-    counted = saved(
-        HashingTF(numFeatures=WORD_FEATURES, binary=True, inputCol="pieces", outputCol="features")
-        .transform(docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_tokens"), pieces.alias("pieces")))
-        .select("doc_id", "n_tokens", "features"),
-        "word-counts",
-    )
-    number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
-    chosen = (
-        labelled.where(F.col("domain").isin(domains) & F.col("doc_id").isNotNull())
-        .select("doc_id", number.cast("double").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
-        .limit(most)
-    )
-    sample = saved(counted.join(F.broadcast(chosen), "doc_id").select("label", "features"), "labelled-words")
-    known = {int(r["label"]): r["count"] for r in sample.groupBy("label").count().collect()}
-    if len(known) < 2:
-        fixed = [known.get(i, 0 if known else 1) for i in range(len(domains))]
+    docs = docs.select("doc_id", "text")
+    counted = docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_tokens"), "text")
+    sample, totals = labelled_sample(docs, labelled, domains, most)
+    if len(totals) < 2:
+        fixed = [totals.get(i, 0 if totals else 1) for i in range(len(domains))]
         return counted.select("doc_id", "n_tokens", F.array(*[F.lit(float(n / sum(fixed))) for n in fixed]).alias("shares"))
-    model = LogisticRegression(family="multinomial", regParam=SPARSITY, elasticNetParam=1.0, maxIter=30).fit(sample)
-    shares = vector_to_array("probability")
-    every = F.array(*[F.coalesce(F.get(shares, F.lit(i)), F.lit(0.0)) for i in range(len(domains))])
-    return model.transform(counted).select("doc_id", "n_tokens", every.alias("shares"))
+    chosen = {int(r["label"]): r["count"] for r in sample.groupBy("label").count().collect()}
+    weight = F.create_map(*[F.lit(float(x)) for label, n in chosen.items() for x in (label, sum(chosen.values()) / n)])
+    model = Pipeline(
+        stages=[
+            CountVectorizer(inputCol="pieces", outputCol="counts", minDF=LEAST_DOCUMENTS, vocabSize=1 << 30),
+            Normalizer(inputCol="counts", outputCol="features", p=1.0),
+            LogisticRegression(family="multinomial", regParam=SPARSITY, elasticNetParam=1.0, maxIter=40, weightCol="weight"),
+        ]
+    ).fit(sample.withColumn("weight", weight[F.col("label")]))
+    corrected = [F.coalesce(F.get("p", F.lit(i)), F.lit(0.0)) * float(totals.get(i, 0)) for i in range(len(domains))]
+    told = model.transform(counted.select("doc_id", "n_tokens", features(F.col("text")).alias("pieces")))
+    told = told.select("doc_id", "n_tokens", vector_to_array("probability").alias("p")).select("doc_id", "n_tokens", F.array(*corrected).alias("p"))
+    total = F.aggregate("p", F.lit(0.0), lambda a, b: a + b)
+    return told.select("doc_id", "n_tokens", F.transform("p", lambda share: share / total).alias("shares"))
 
 
 def rate(moved: np.ndarray) -> Column:
@@ -90,29 +108,24 @@ def expected_tokens(docs: DataFrame, moved: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def fit_rates(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """``docs`` with a sampling ``rate`` of 0 or more for each.
+    """``docs`` with a sampling ``rate`` of 0 or more for each, and ``miss``.
 
     ``weights`` are the wanted shares of each domain's tokens, in the order of ``shares``.  The first
     domain keeps its expected number of tokens, and the others follow from the weights.  Documents
     without tokens get the rate of their shares too.  If no rates meet the targets, the nearest
-    that were found are returned.
+    that were found are returned.  ``miss`` tells by how much: the largest difference between a domain's
+    expected tokens and its target, as a share of all tokens.
     """
     wanted = np.array(list(weights.values()))
     return meet_targets(docs, len(wanted), lambda totals: totals[0] * wanted / wanted[0])
 
 
 def fit_parts(docs: DataFrame, parts: dict[str, float]) -> DataFrame:
-    """As ``fit_rates``, with each domain brought to a part of the tokens recognised as its own.
+    """As ``fit_rates``, with each domain brought to a part of its expected tokens, in the order of ``shares``.
 
-    ``parts`` are in the order of ``shares``.  A domain loses the same part whether it is rare or
-    frequent.  Small shares of many documents are doubt, not text of the domain, and stay out of
-    the targets: otherwise a domain that is hardly there would take other documents with it.
+    A domain loses the same part whether it is rare or frequent.
     """
-    lost = 1 - np.array(list(parts.values()))
-    share = lambda k: F.get("shares", F.lit(k))
-    own = [F.sum(F.when(share(k) >= LEAST_SHARE, F.col("n_tokens") * share(k))) for k in range(len(lost))]
-    recognised = np.array([x or 0.0 for x in docs.agg(*own).first()])
-    return meet_targets(docs, len(lost), lambda totals: totals - lost * recognised)
+    return meet_targets(docs, len(parts), lambda totals: totals * np.array(list(parts.values())))
 
 
 def meet_targets(docs: DataFrame, domains: int, targets: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -131,4 +144,5 @@ def meet_targets(docs: DataFrame, domains: int, targets: Callable[[np.ndarray],
             moved, totals, overlaps, length = moved + step, new_totals, new_overlaps, 1.0
         else:
             length /= 4
-    return docs.withColumn("rate", rate(moved))
+    miss = float(np.abs(totals - target).max() / all_tokens) if all_tokens else 0.0
+    return docs.withColumn("rate", rate(moved)).withColumn("miss", F.lit(miss))

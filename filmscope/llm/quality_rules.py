@@ -152,16 +152,18 @@ def learn_rules(
 
 
 def labelled_measurements(docs: DataFrame, labels: DataFrame, most: int = LABELLED_SAMPLE) -> tuple[dict, np.ndarray]:
-    """Features and verdicts (True: poor) of at most ``most`` labelled documents."""
+    """Features and verdicts (True: poor) of at most ``most`` labelled documents.
+
+    Labels without an id or a quality don't count; repeated rows and documents with two labels count each time.
+    """
     chosen = (
         labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
         .select(F.col("doc_id").alias("_id"), F.col("quality").alias("_quality"))
         .orderBy(F.xxhash64("_id"), "_id", "_quality")
         .limit(most)
     )
-    found = docs.join(F.broadcast(chosen), docs["doc_id"] == F.col("_id")).select(
-        "_id", "_quality", measurements(docs["text"]).alias("_m")
-    )
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
+    found = found.select("_id", "_quality", measurements(F.col("text")).alias("_m"))
     features = [f(F.col("_m")).alias(name) for name, f in FEATURES.items()]
     table = np.array(sorted(map(tuple, found.select(F.xxhash64("_id"), "_quality", *features).collect())), float)
     table = table.reshape(-1, 2 + len(features))
@@ -185,12 +187,15 @@ def _all(conditions: list[Column]) -> Column:
 
 
 def judge(docs: DataFrame, rules: list[Rule]) -> DataFrame:
-    """The numbers behind each document's verdict, ``base_failed`` and ``kept``, by doc_id."""
+    """The numbers behind each document's verdict, ``base_failed`` and ``kept``, by doc_id.
+
+    A NULL text has no words and fails.  Repeated rows each get a verdict, and other columns are left out.
+    """
     measured = docs.select("doc_id", measurements(F.col("text")).alias("_m"))
     m = F.col("_m")
     return measured.select("doc_id", "_m.*", base_failed(m).alias("base_failed"), verdict(m, rules).alias("kept"))
 
 
 def keep_good(docs: DataFrame, rules: list[Rule]) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with all their columns."""
+    """The rows of ``docs`` that the rules keep, with all their columns, repeated rows included."""
     return docs.where(let(measurements(docs["text"]), lambda m: verdict(m, rules)))

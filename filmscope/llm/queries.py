@@ -110,7 +110,7 @@ def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling rates that bring the corpus to the wanted mixture of good, poor and toxic text."""
     rates = mixed_rates(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "labels"))
     shares = [F.get("shares", F.lit(i)).alias(f"{name}_share") for i, name in enumerate(MIXTURE)]
-    return rates.select("doc_id", "n_tokens", *shares, "rate")
+    return rates.select("doc_id", "n_tokens", *shares, "rate", "miss")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,3 +38,8 @@ def test_toxic_documents_go_however_rare_they_are(spark, sf01, every):
     assert found["good"] > 0.98, found
     assert found["toxic"] < 0.25, found
     assert found["poor"] < 0.25, found
+
+
+def test_result_has_no_empty_document_and_no_second_copy(spark, sf01):
+    rows = [r["ids"] for r in corpus_pipeline.run(spark, sf01).collect()]
+    assert b"" not in rows and len(set(rows)) == len(rows) > 600

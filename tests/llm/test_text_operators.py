@@ -78,6 +78,16 @@ def test_shared_lines_stay_in_the_first_document(docs):
         assert found[i]["line"] == "extra"
 
 
+def test_very_frequent_lines_and_names_that_clash(spark):
+    """A made-up line that half of all documents hold is cut into stretches; the first document keeps it."""
+    rows = [(i * 3, f"line number {i} alone" + ("\na line that is everywhere" if i % 2 else ""), i, i, i) for i in range(3_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _keep int, n_dropped int, stretch int").repartition(7)
+    found = rows_by_id(line_dedup.drop_shared_lines(docs))
+    assert [i for i, r in found.items() if "everywhere" in r["text"]] == [3]
+    assert sum(r["n_lines_dropped"] for r in found.values()) == 1_499
+    assert all(r["_keep"] == r["n_dropped"] == r["stretch"] == i // 3 for i, r in found.items())
+
+
 def test_measurements_match_a_plain_count(docs):
     found = rows_by_id(quality_rules.judge(docs, []))
     for i, text in TEXTS.items():
