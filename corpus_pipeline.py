@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from filmscope.llm import byte_pair, line_dedup, mixing, near_duplicates, quality_rules
 from filmscope.llm.queries import domain_shares
 from filmscope.llm.tables import corpus_table, saved
+from filmscope.llm.text_columns import WHITE_SPACE
 
-#: Documents whose sampling rate is at least this stay; rates are rounded to whole documents.
-LEAST_RATE = 0.5
 #: Parts of each domain's tokens to keep, so that toxic text goes from a corpus that has little of it too.
-KEPT_PARTS = {"good": 1.0, "poor": 0.1, "toxic": 0.1}
+KEPT_PARTS = {"good": 1.0, "poor": 0.1, "toxic": 0.0}
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,22 +27,32 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the lines that an earlier one has; ``n_chars`` follows the text."""
-    cut = line_dedup.drop_shared_lines(docs)
-    length = F.when(F.col("n_lines_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """All documents, repeated rows included, without the lines that an earlier one has; ``n_chars`` follows the text."""
+    cut = line_dedup.cut_texts(docs)
+    length = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars")).cast(docs.schema["n_chars"].dataType)
+    changed = {"text": F.col("text"), "n_chars": length}
+    return cut.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
+    """The document with the smallest id of each group of near duplicates; repeated rows of it all stay.
+
+    Documents without a word go: other ones have all their lines, or there never were any.
+    """
+    docs = docs.where(F.btrim("text", F.lit(WHITE_SPACE)) != "")
+    groups = near_duplicates.near_duplicates(docs.select("doc_id", "text"))
     return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that stay when poor and toxic text is brought down to its part."""
+    """Documents that stay when poor text is brought down to its part and toxic text to none.
+
+    A document stays if a hash of its id, scaled to 0 to 1, lies under its rate.  So the domains' tokens come out as
+    fitted, and the choice is the same on each run.  Documents without an id stay.
+    """
     rates = mixing.fit_parts(domain_shares(docs, corpus_table(spark, folder, "labels")), KEPT_PARTS)
-    return docs.join(rates.where(F.col("rate") < LEAST_RATE).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / float(1 << 32)
+    return docs.join(rates.where(chance >= F.col("rate")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
