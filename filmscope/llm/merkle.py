@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmscope.llm.ordering import numbered
 from filmscope.llm.tables import saved
 from filmscope.llm.text_columns import let
+from filmscope.operators.numbering import numbered
 
 #: Digests that become one, levels to a record, and with that the nodes on a record's lowest level.
 FAN, LEVELS = 3, 5
