@@ -9,13 +9,17 @@ is to produce a table, the write to the session's shared workspace.
 from __future__ import annotations
 
 import time
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmscope.plans import cleaning, finance, genres, inputs, rating_model, ratings, shorts, updates, volume
-from filmscope.sources import catalog
+from filmscope.plans import cleaning, finance, genres, history, inputs, past_reputation, rating_model, ratings, reports, shorts, updates, volume
+from filmscope.sources import catalog, versions
 from filmscope.sources.csv_io import export_films_csv as _export_csv
+from filmscope.sources.csv_io import read_delivery
+from filmscope.sources.film_store import FilmStore
 from filmscope.sources.workspace import materialize, reuse, workspace_path
 from filmscope.streaming import catalog_stream, changelog, feeds
 
@@ -45,6 +49,12 @@ def clean_feature_films(spark: SparkSession, source_dir: str) -> DataFrame:
     return materialize(films(spark, source_dir), workspace_path(spark, "films"))
 
 
+def films_from_csv_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """Films of a raw catalog delivered as CSV at ``path``, written as the ``films`` table."""
+    raw = read_delivery(spark, path, cleaning.CORE_COLUMNS)
+    return materialize(cleaning.clean_feature_films(raw), workspace_path(spark, "films"))
+
+
 def cleaning_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.cleaning_funnel(_raw(spark, source_dir, list(cleaning.CORE_COLUMNS)))
 
@@ -70,6 +80,11 @@ def duplicate_title_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.duplicate_title_ids(_raw(spark, source_dir))
 
 
+def same_film_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Films that the catalog holds under several ids."""
+    return cleaning.same_film_ids(_raw(spark, source_dir, ["id", "title", "release_year", "Director"]))
+
+
 def dedupe_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.dedupe_titles(_raw(spark, source_dir))
 
@@ -83,6 +98,35 @@ def export_films_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     return _export_csv(films(spark, source_dir), workspace_path(spark, "films_csv", f"version={time.time_ns()}"))
 
 
+#: Reports that are written at the same time.
+PUBLISHED_AT_ONCE = 4
+
+
+def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every report as a table of its own: ``report, n_rows``.
+
+    The catalog is parsed once, and all reports read the typed table.  They replace the earlier ones together, once
+    the last is written; until then, and if a report fails, ``published_report`` finds the earlier ones.
+    """
+    typed = materialize(cleaning.typed_catalog(_raw(spark, source_dir)), workspace_path(spark, "catalog_for_reports"))
+    folder = workspace_path(spark, "reports", f"run-{uuid.uuid4().hex}")
+
+    def write(name: str) -> tuple[str, str, int]:
+        table = reports.report_table(name, typed)
+        table.write.parquet(f"{folder}/{name}")
+        return name, f"{folder}/{name}", spark.read.schema(table.schema).parquet(f"{folder}/{name}").count()
+
+    with ThreadPoolExecutor(PUBLISHED_AT_ONCE) as pool:
+        written = list(pool.map(write, reports.REPORTS))
+    versions.commit(spark, workspace_path(spark, "reports"), written)
+    return spark.createDataFrame([(name, rows) for name, _, rows in written], "report string, n_rows bigint")
+
+
+def published_report(spark: SparkSession, name: str) -> DataFrame:
+    """The report ``name`` as last published, its rows in the report's order."""
+    return spark.read.parquet(versions.parts(spark, workspace_path(spark, "reports"))[name][0])
+
+
 # --- volume and runtime ----------------------------------------------------------
 
 
@@ -145,6 +189,11 @@ def selected_genre_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return genres.selected_genre_share(films(spark, source_dir))
 
 
+def genre_pairs_by_decade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Genres that meet in one title, per decade, against how often they would by chance."""
+    return genres.genre_pairs_by_decade(_raw(spark, source_dir, ["genres_list", "release_year"]))
+
+
 def film_genre_count_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return genres.film_genre_count_trend(films(spark, source_dir))
 
@@ -245,14 +294,46 @@ def approx_distinct_people_by_decade(spark: SparkSession, source_dir: str) -> Da
 # --- change feed and rating captures ------------------------------------------------
 
 
+def _film_store(spark: SparkSession, source_dir: str, job: str) -> FilmStore:
+    """The films table that ``job`` keeps of a source; a catalog with other files gets a table of its own."""
+    raw = _raw(spark, source_dir)
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = raw.select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()[0] or 0
+    store = FilmStore(spark, workspace_path(spark, job, f"{changelog.source_key(source_dir)}-{files & (2**64 - 1):016x}"))
+    store.create(raw)
+    return store
+
+
+def current_films(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The films table with the whole change feed merged into it."""
+    store = _film_store(spark, source_dir, "films_current")
+    store.merge(materialize(updates.update_winners(catalog.read_title_updates(spark, source_dir)), workspace_path(spark, "title_winners")))
+    return store.films()
+
+
+def preview_title_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the change feed would do to the films table, title by title; the table stays as it is."""
+    winners = materialize(updates.update_winners(catalog.read_title_updates(spark, source_dir)), workspace_path(spark, "title_winners"))
+    return updates.preview_title_updates(films(spark, source_dir), winners, updates.catalog_texts(_raw(spark, source_dir)))
+
+
 def apply_title_updates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Winning change per title; the films table with the changes applied is written too."""
-    updates_plan = updates.update_winners(catalog.read_title_updates(spark, source_dir))
-    winners = materialize(updates_plan, workspace_path(spark, "title_winners"))
-    materialize(updates.films_after_updates(films(spark, source_dir), winners), workspace_path(spark, "films_updated"))
+    """Winning change per title, merged into the films table too, of which only buckets with changes are rewritten."""
+    winners = materialize(updates.update_winners(catalog.read_title_updates(spark, source_dir)), workspace_path(spark, "title_winners"))
+    _film_store(spark, source_dir, "films_updated").merge(winners)
     return updates.with_catalog_membership(winners, _raw(spark, source_dir, ["id"]))
 
 
+def title_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version that the change feed gave a title, with its period of validity."""
+    return history.title_history(catalog.read_title_updates(spark, source_dir))
+
+
+def monthly_title_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ratings of each title at the end of every month since its first capture."""
+    return history.monthly_title_ratings(catalog.read_rating_snapshots(spark, source_dir))
+
+
 def latest_rating_per_title(spark: SparkSession, source_dir: str) -> DataFrame:
     return updates.latest_rating_per_title(catalog.read_rating_snapshots(spark, source_dir))
 
@@ -273,6 +354,11 @@ def person_reputation_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return rating_model.person_reputation_scores(rating_model.base_features(_rated(spark, source_dir)))
 
 
+def past_reputation_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reputation of each film's people from earlier releases only."""
+    return past_reputation.past_reputation_scores(_rated(spark, source_dir))
+
+
 def genre_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
     return rating_model.genre_vocabulary(_rated(spark, source_dir))
 
@@ -368,37 +454,51 @@ def stream_catalog_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     checkpoint, out = changelog.stream_dirs(spark, "catalog_ingest", source_dir)
     films_path, funnel_path = f"{out}/films", f"{out}/funnel"
     changelog.run_to_end(catalog_stream.start_catalog_ingest(spark, source_dir, films_path, funnel_path, checkpoint))
+    changelog.fold(spark, films_path)
+    changelog.fold(spark, funnel_path)
     return catalog_stream.ingested_films(spark, films_path)
 
 
 def stream_titles_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
     checkpoint, out = changelog.stream_dirs(spark, "titles_per_year", source_dir)
     changelog.run_to_end(catalog_stream.start_titles_per_year(spark, source_dir, out, checkpoint))
+    changelog.fold(spark, out, ["year"])
     return catalog_stream.current_titles_per_year(spark, out)
 
 
 def stream_genre_share_by_decade(spark: SparkSession, source_dir: str) -> DataFrame:
     checkpoint, out = changelog.stream_dirs(spark, "decade_genre_counts", source_dir)
     changelog.run_to_end(catalog_stream.start_decade_genre_counts(spark, source_dir, out, checkpoint))
+    changelog.fold(spark, out, ["decade", "genre"])
     return catalog_stream.current_decade_genre_share(spark, out)
 
 
 def stream_latest_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     checkpoint, out = changelog.stream_dirs(spark, "latest_ratings", source_dir)
     changelog.run_to_end(feeds.start_latest_ratings(spark, source_dir, out, checkpoint))
+    changelog.fold(spark, out, ["id"])
     return feeds.current_ratings(spark, out)
 
 
+def compact_rating_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take in the captures that arrived, fold the log's finished batches into its base table, and read it."""
+    checkpoint, out = changelog.stream_dirs(spark, "rating_log", source_dir)
+    changelog.run_to_end(feeds.start_rating_log(spark, source_dir, out, checkpoint, max_files_per_trigger=1))
+    changelog.fold(spark, out, ["snapshot_id"], least=1)
+    return feeds.logged_captures(spark, out)
+
+
 def stream_title_updates_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Winning change per title so far; the films table with the changes applied is written too."""
+    """Winning change per title so far; each micro-batch is merged into the films table as it arrives."""
     checkpoint, out = changelog.stream_dirs(spark, "title_updates", source_dir)
-    changelog.run_to_end(feeds.start_title_updates(spark, source_dir, out, checkpoint))
-    winners = feeds.current_winners(spark, out)
-    materialize(feeds.current_films(films(spark, source_dir), winners), workspace_path(spark, "films_streamed"))
-    return updates.with_catalog_membership(winners, _raw(spark, source_dir, ["id"]))
+    store = _film_store(spark, source_dir, "films_streamed")
+    changelog.run_to_end(feeds.start_title_updates(spark, source_dir, out, checkpoint, store=store))
+    changelog.fold(spark, out, ["id"])
+    return updates.with_catalog_membership(feeds.current_winners(spark, out), _raw(spark, source_dir, ["id"]))
 
 
 def update_volume_by_day_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     checkpoint, out = changelog.stream_dirs(spark, "update_volume_by_day", source_dir)
     changelog.run_to_end(feeds.start_update_volume_by_day(spark, source_dir, out, checkpoint))
+    changelog.fold(spark, out, ["day", "kind"])
     return feeds.current_update_volume(spark, out)

@@ -47,6 +47,20 @@ def null_missing_tokens(df: DataFrame, columns: list[str] | None = None) -> Data
     return df.withColumns({c: null_if_missing(c) for c in text})
 
 
+def _is_text(df: DataFrame, c: str) -> bool:
+    return isinstance(df.schema[c].dataType, T.StringType)
+
+
+def parsed(df: DataFrame, c: str) -> Column:
+    """Column ``c`` parsed after the missing-token rule, or as it is where the catalog is typed already."""
+    return PARSED_COLUMNS[c](null_if_missing(c)) if _is_text(df, c) else F.col(c)
+
+
+def delivered(df: DataFrame, c: str) -> Column:
+    """Whether the line came with a value in ``c``, be it one that doesn't parse."""
+    return null_if_missing(c).isNotNull() if _is_text(df, c) else F.array_contains("delivered", c)
+
+
 def _core_present(df: DataFrame) -> Column:
     cond = F.lit(True)
     for c in CORE_COLUMNS:
@@ -73,8 +87,8 @@ def clean_feature_films(
     become doubles and ``genres_list`` an ``array<string>``; the cheap numeric
     predicates come first so most lines are dropped before list parsing.
     """
-    df = null_missing_tokens(raw)
-    df = df.withColumns({"release_year": to_number("release_year"), "runtime": to_number("runtime")})
+    df = raw.withColumns({c: null_if_missing(c) for c in TEXT_COLUMNS if _is_text(raw, c) and c not in ("release_year", "runtime")})
+    df = df.withColumns({c: parsed(raw, c) for c in ("release_year", "runtime")})
     df = df.filter(
         F.col("id").isNotNull()
         & F.col("title").isNotNull()
@@ -82,7 +96,7 @@ def clean_feature_films(
         & _year_in_range(F.col("release_year"), start_year, end_year)
         & (F.col("runtime") > F.lit(min_runtime))
     )
-    df = df.withColumn("genres_list", parse_tag_list("genres_list"))
+    df = df.withColumn("genres_list", parsed(df, "genres_list"))
     df = filter_valid_tags(df, "genres_list", invalid_tag)
     return df.select(*RAW_COLUMNS)
 
@@ -136,16 +150,17 @@ def explode_genre_rows(raw: DataFrame) -> DataFrame:
     or malformed list yields one row with a NULL genre; 'Unknown', shorts and
     all years stay.
     """
-    df = null_missing_tokens(raw.select(*GENRE_ROW_COLUMNS), ["title", "genres_list", "runtime", "release_year"])
-    df = df.na.drop(how="any", subset=GENRE_ROW_COLUMNS)
-    df = df.select(
+    texts = ("genres_list", "runtime", "release_year")
+    present = F.col("id").isNotNull() & null_if_missing("title").isNotNull()
+    for c in texts:
+        present = present & delivered(raw, c)
+    return raw.filter(present).select(
         "id",
         "title",
-        F.explode_outer(parse_tag_list("genres_list")).alias("genre"),
-        to_number("runtime").alias("runtime"),
-        to_number("release_year").alias("release_year"),
+        F.explode_outer(parsed(raw, "genres_list")).alias("genre"),
+        parsed(raw, "runtime").alias("runtime"),
+        parsed(raw, "release_year").alias("release_year"),
     )
-    return df
 
 
 def ingest_catalog(raw: DataFrame) -> DataFrame:
@@ -163,6 +178,17 @@ def ingest_catalog(raw: DataFrame) -> DataFrame:
     return df.select(*RAW_COLUMNS, "parse_errors")
 
 
+def typed_catalog(raw: DataFrame) -> DataFrame:
+    """The catalog typed once for all reports: as ``ingest_catalog``, with ``delivered``, the parsed columns that had a value.
+
+    Every plan that takes the raw catalog takes this table too, gives the same result and parses no text.
+    """
+    present = [F.when(null_if_missing(c).isNotNull(), F.lit(c)) for c in PARSED_COLUMNS]
+    told = raw.withColumn("delivered", F.array_compact(F.array(*present)))
+    typed = null_missing_tokens(told).withColumns({c: parse(c) for c, parse in PARSED_COLUMNS.items()})
+    return typed.select(*RAW_COLUMNS, "delivered")
+
+
 def catalog_quality_report(raw: DataFrame) -> DataFrame:
     """Per raw column: lines, NULLs, missing tokens and unparsable values, in one pass."""
     aggs = []
@@ -205,6 +231,21 @@ def duplicate_title_ids(raw: DataFrame) -> DataFrame:
     return per_id.select("id", "n_lines", "n_versions", (F.col("n_versions") > 1).alias("conflicting"))
 
 
+def same_film_ids(raw: DataFrame) -> DataFrame:
+    """``title_key, release_year, Director, id, film_id, n_ids``: films that the catalog holds under several ids.
+
+    Lines are one film if they agree in year, director and title, whatever its case and spacing.  ``film_id`` is the
+    smallest of the film's ids.  Lines are reduced to distinct ids first, and only films with two or more are joined
+    back, so the many lines of a frequent title don't meet in one task.
+    """
+    blank = F.btrim(F.regexp_replace(F.lower(null_if_missing("title")), r"\s+", " "))
+    film = ["title_key", "release_year", "Director"]
+    lines = raw.select(blank.alias("title_key"), parsed(raw, "release_year").alias("release_year"), null_if_missing("Director").alias("Director"), "id")
+    ids = lines.na.drop().where("title_key <> ''").distinct()
+    several = ids.groupBy(*film).agg(F.min("id").alias("film_id"), F.count("*").alias("n_ids")).where("n_ids > 1")
+    return ids.join(several, film).select(*film, "id", "film_id", "n_ids")
+
+
 def dedupe_titles(raw: DataFrame) -> DataFrame:
     """One line per non-NULL title id; among conflicting versions the smallest line wins.
 

@@ -11,13 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmscope.functions.expressions import complexity_class, floor_bucket, tag_count
-from filmscope.functions.parsing import parse_tag_list, to_number
 from filmscope.operators.aggregates import crosstab_counts, group_mean
-from filmscope.operators.joins import top_groups
 from filmscope.operators.ranking import top_k
 from filmscope.operators.windows import rolling_mean, row_share
 from filmscope.plans import inputs
-from filmscope.plans.cleaning import END_YEAR, INVALID_TAG, START_YEAR, null_missing_tokens
+from filmscope.plans.cleaning import END_YEAR, INVALID_TAG, START_YEAR, parsed
 
 SELECTED_GENRES = ("Western", "War", "History", "Music")
 MARKED_CELL = ("Western", 1950)
@@ -25,21 +23,22 @@ MARKED_CELL = ("Western", 1950)
 
 def top_genres(raw: DataFrame, k: int = 10, drop: str = INVALID_TAG) -> DataFrame:
     """``genre, n``: the ``k`` most frequent tags among timed lines, ties by tag ascending."""
-    tags = inputs.timed(raw).select(F.explode(parse_tag_list("genres_list")).alias("genre"))
+    tags = inputs.timed(raw).select(F.explode("genres_list").alias("genre"))
     tags = tags.filter(F.col("genre") != drop)
     counts = tags.groupBy("genre").agg(F.count(F.lit(1)).alias("n"))
     return top_k(counts, "n", k, tie="genre").select("genre", "n")
 
 
+def tagged_lines(raw: DataFrame) -> DataFrame:
+    """``release_year`` and ``tags`` of lines with a year 1910..2025 and a tag list."""
+    df = raw.select(parsed(raw, "release_year").alias("release_year"), parsed(raw, "genres_list").alias("tags"))
+    return df.filter(F.col("release_year").between(START_YEAR, END_YEAR) & F.col("tags").isNotNull())
+
+
 def _known_tag_lines(raw: DataFrame, ignore: str = INVALID_TAG) -> DataFrame:
-    """Lines with tag text and year 1910..2025 and at least one tag other than ``ignore``."""
-    df = null_missing_tokens(raw.select("genres_list", "release_year"), ["genres_list", "release_year"])
-    df = df.filter(F.col("genres_list").isNotNull())
-    df = df.withColumn("release_year", to_number("release_year"))
-    df = df.filter(F.col("release_year").between(START_YEAR, END_YEAR))
-    df = df.select(
-        F.col("release_year").cast("int").alias("release_year"),
-        tag_count(parse_tag_list("genres_list"), ignore=ignore).alias("n_genres"),
+    """Lines with a year 1910..2025 and at least one tag other than ``ignore``."""
+    df = tagged_lines(raw).select(
+        F.col("release_year").cast("int").alias("release_year"), tag_count("tags", ignore=ignore).alias("n_genres")
     )
     return df.filter(F.col("n_genres") >= 1)
 
@@ -126,6 +125,23 @@ def selected_genre_share(films: DataFrame, genres: tuple[str, ...] = SELECTED_GE
     return counts.select("decade", "genre", "pct", mark.alias("is_marked"))
 
 
-def top_genre_list(films: DataFrame, k: int = 10) -> DataFrame:
-    """``genre, n, rank``: the ``k`` most frequent film tags (for charts that need just the list)."""
-    return top_groups(films.select(F.explode("genres_list").alias("genre")), "genre", k)
+def genre_pairs_by_decade(raw: DataFrame, ignore: str = INVALID_TAG) -> DataFrame:
+    """``decade, genre_a, genre_b, n, pct, lift``: tags that stand on the same line, from any runtime.
+
+    ``pct`` is the pair's share of the decade's lines with a known tag.  ``lift`` is how often the two meet against how
+    often they would by chance; above 1 they seek each other.  Repeated tags of a list count once.  Pairs are made within
+    a line, each with the tags after it in order, and summed up before anything is joined.
+    """
+    tags = F.array_sort(F.array_distinct(F.filter("tags", lambda tag: tag != ignore)))
+    lines = tagged_lines(raw).select(floor_bucket("release_year", 10).alias("decade"), tags.alias("tags")).where(F.size("tags") > 0)
+    single = lines.select("decade", "tags", F.posexplode("tags").alias("at", "genre_a"))
+    n = F.count("*").alias("n")
+    pairs = single.select("decade", "genre_a", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("genre_b"))
+    pairs = pairs.groupBy("decade", "genre_a", "genre_b").agg(n)
+    of_genre = single.groupBy("decade", "genre_a").agg(F.count("*").alias("n_a"))
+    of_decade = lines.groupBy("decade").agg(F.count("*").alias("n_lines"))
+    found = pairs.join(of_decade, "decade").join(of_genre, ["decade", "genre_a"])
+    found = found.join(of_genre.withColumnsRenamed({"genre_a": "genre_b", "n_a": "n_b"}), ["decade", "genre_b"])
+    chance = F.col("n_a").cast("double") * F.col("n_b") / F.col("n_lines")
+    pct = 100 * F.col("n") / F.col("n_lines")
+    return found.select("decade", "genre_a", "genre_b", "n", pct.alias("pct"), (F.col("n") / chance).alias("lift"))

@@ -13,18 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmscope.functions.expressions import at_most_flag
-from filmscope.functions.parsing import to_number
-from filmscope.plans.cleaning import END_YEAR, START_YEAR, null_missing_tokens
+from filmscope.plans.cleaning import END_YEAR, START_YEAR, delivered, parsed
 
 SHORT_MAX_RUNTIME = 60
 MIN_VOTES = 100
 
 
 def timed(raw: DataFrame, start_year: int = START_YEAR, end_year: int = END_YEAR) -> DataFrame:
-    """Timed lines: ``id, runtime, release_year`` as numbers and ``genres_list`` as raw text."""
-    df = null_missing_tokens(raw.select("id", "runtime", "release_year", "genres_list"), ["runtime", "release_year", "genres_list"])
-    df = df.filter(F.col("genres_list").isNotNull())
-    df = df.withColumns({"runtime": to_number("runtime"), "release_year": to_number("release_year")})
+    """Timed lines: ``id, runtime, release_year`` as numbers and ``genres_list``, NULL if it doesn't parse."""
+    columns = ("runtime", "release_year", "genres_list")
+    df = raw.filter(delivered(raw, "genres_list")).select("id", *[parsed(raw, c).alias(c) for c in columns])
     return df.filter((F.col("runtime") > 0) & F.col("release_year").between(start_year, end_year))
 
 
@@ -36,7 +34,7 @@ def tagged(genre_rows: DataFrame, start_year: int = START_YEAR, end_year: int =
 
 def with_rating(films: DataFrame) -> DataFrame:
     """Films plus ``rating``: IMDB_Rating text parsed as a number, blanks trimmed, else NULL."""
-    return films.withColumn("rating", to_number("IMDB_Rating"))
+    return films.withColumn("rating", parsed(films, "IMDB_Rating"))
 
 
 def rated(films: DataFrame) -> DataFrame:

@@ -10,14 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from filmscope.functions.parsing import to_number
+from filmscope.functions.parsing import null_if_missing, to_number
 from filmscope.plans.cleaning import clean_feature_films
 from filmscope.sources.catalog import CATALOG_FIELDS, PASS_THROUGH_FIELDS, RAW_COLUMNS
 
 UPSERT = "upsert"
 DELETE = "delete"
 VALUE_COLUMNS = [f.name for f in CATALOG_FIELDS[1:]]
+#: Films as tables store them, and the catalog's texts for each id.
+PARSED_TYPES = {"release_year": T.DoubleType(), "runtime": T.DoubleType(), "genres_list": T.ArrayType(T.StringType())}
+FILMS_SCHEMA = T.StructType([T.StructField(f.name, PARSED_TYPES.get(f.name, f.dataType)) for f in CATALOG_FIELDS + PASS_THROUGH_FIELDS])
+TEXTS_SCHEMA = T.StructType([CATALOG_FIELDS[0], *PASS_THROUGH_FIELDS])
 RATING_VALUE_COLUMNS = ("IMDB_Rating", "AverageRating", "vote_average", "vote_count")
 
 
@@ -77,26 +82,47 @@ def apply_title_updates(updates: DataFrame, catalog: DataFrame) -> DataFrame:
     return with_catalog_membership(update_winners(updates), catalog)
 
 
-def films_after_updates(films: DataFrame, winners: DataFrame) -> DataFrame:
+def catalog_texts(raw: DataFrame) -> DataFrame:
+    """For each id the columns that changes come without, from all its catalog lines: where they differ, the smallest text."""
+    names = [f.name for f in PASS_THROUGH_FIELDS]
+    return raw.where("id IS NOT NULL").groupBy("id").agg(*[F.min(null_if_missing(name)).alias(name) for name in names])
+
+
+def upserted_films(winners: DataFrame, texts: DataFrame) -> DataFrame:
+    """The films that winning changes make: a line for each that is no delete and meets the films rules."""
+    lines = winners.filter(~F.col("is_deleted")).select("id", *VALUE_COLUMNS).join(texts, "id", "left")
+    return clean_feature_films(lines.select(*RAW_COLUMNS))
+
+
+def films_after_updates(films: DataFrame, winners: DataFrame, texts: DataFrame | None = None) -> DataFrame:
     """The films table with winners applied.
 
-    Lines of changed ids are replaced: deletes remove the title, upserts put in
-    the winner's line if it passes the films cleaning rules.  The update feed
-    carries no ``original_language``/``overview``, so upserted lines keep those of
-    the title's present line (of repeated lines, the greatest; NULL for a new
-    title).  Applying the same winners again gives the same table.
+    All lines of a changed id go.  An upsert puts in one line with the message's values, if it meets the films rules,
+    and with the catalog's ``texts`` for the id, or else those of its films lines.  Applying the same winners again gives the same table.
     """
-    names = [f.name for f in PASS_THROUGH_FIELDS]
-    present = films.groupBy("id").agg(F.max(F.struct(*names)).alias("_kept"))
-    changed = winners.select("id")
-    kept = films.join(changed, "id", "left_anti")
-    upserts = winners.filter(~F.col("is_deleted")).join(present, "id", "left").select(
-        "id",
-        *VALUE_COLUMNS,
-        *[F.col("_kept")[name].alias(name) for name in names],
-    )
-    cleaned = clean_feature_films(upserts.select(*RAW_COLUMNS))
-    return kept.select(*RAW_COLUMNS).unionByName(cleaned)
+    kept = films.join(winners.select("id"), "id", "left_anti")
+    return kept.select(*RAW_COLUMNS).unionByName(upserted_films(winners, catalog_texts(films) if texts is None else texts))
+
+
+def preview_title_updates(films: DataFrame, winners: DataFrame, texts: DataFrame) -> DataFrame:
+    """``id, change, n_lines_before, columns_changed``: what the winners would do to each title's films lines.
+
+    ``change`` is added, changed, deleted, or dropped, where the new line breaks the films rules.  ``columns_changed`` names
+    what differs from at least one present line; it is empty if only repeats would go, and NULL for other kinds of change.
+    """
+    after = upserted_films(winners, texts).select("id", F.struct(*[c for c in RAW_COLUMNS if c != "id"]).alias("after"))
+    before = films.join(winners.select("id"), "id", "left_semi").join(after, "id", "left")
+    rest = [c for c in RAW_COLUMNS if c != "id"]
+    differs = [F.max(~F.col(c).eqNullSafe(F.col(f"after.{c}"))).alias(f"differs_{c}") for c in rest]
+    stays = F.max(F.col("after").isNotNull()).alias("stays")
+    before = before.groupBy("id").agg(F.count("*").alias("n_lines_before"), stays, *differs)
+    changed = F.array_compact(F.array(*[F.when(F.col(f"differs_{c}"), F.lit(c)) for c in rest]))
+    gone = before.where("NOT stays").join(winners.select("id", "is_deleted"), "id")
+    gone = gone.select("id", F.when(F.col("is_deleted"), "deleted").otherwise("dropped").alias("change"), "n_lines_before")
+    other = before.where("stays").select("id", F.lit("changed").alias("change"), "n_lines_before", changed.alias("columns_changed"))
+    other = other.where("n_lines_before > 1 OR size(columns_changed) > 0")
+    added = after.join(before.select("id"), "id", "left_anti").select("id", F.lit("added").alias("change"), F.lit(0).cast("long").alias("n_lines_before"))
+    return other.unionByName(gone, True).unionByName(added, True)
 
 
 def latest_rating_per_title(snapshots: DataFrame) -> DataFrame:

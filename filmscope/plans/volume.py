@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmscope.functions.expressions import floor_bucket
-from filmscope.functions.parsing import null_if_missing, to_iso_date, to_number
 from filmscope.operators.aggregates import flag_rate, group_count
 from filmscope.operators.quantiles import (
     QUARTILES,
@@ -19,13 +18,14 @@ from filmscope.operators.quantiles import (
 )
 from filmscope.operators.windows import rolling_mean
 from filmscope.plans import inputs
+from filmscope.plans.cleaning import parsed
 
 BOX_COLUMNS = ["decade", "n", "whisker_lo", "q1", "median", "q3", "whisker_hi"]
 
 
 def titles_per_year(raw: DataFrame) -> DataFrame:
     """``year, n_titles``: catalog lines per calendar year of a valid ISO release date."""
-    years = raw.select(F.year(to_iso_date(null_if_missing("release_date"))).alias("year"))
+    years = raw.select(F.year(parsed(raw, "release_date")).alias("year"))
     return group_count(years, ["year"], "n_titles")
 
 
@@ -33,8 +33,8 @@ def runtime_lines(raw: DataFrame, first_decade: int = 1910, last_decade: int = 2
     """Lines with numeric runtime > 0 and year, by decade in [first_decade, last_decade]; tags not needed."""
     df = raw.select(
         "id",
-        to_number(null_if_missing("runtime")).alias("runtime"),
-        to_number(null_if_missing("release_year")).alias("release_year"),
+        parsed(raw, "runtime").alias("runtime"),
+        parsed(raw, "release_year").alias("release_year"),
     )
     df = df.filter(F.col("runtime") > 0).withColumn("decade", floor_bucket("release_year", 10))
     return df.filter(F.col("decade").between(first_decade, last_decade))

@@ -11,6 +11,8 @@ CSV is only an exchange format here: jobs convert it to Parquet once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,17 +55,22 @@ def read_catalog_csv(spark: SparkSession, path: str, schema: T.StructType = ALL_
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
-def read_raw_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A raw catalog delivered as CSV, typed like the Parquet delivery (text stays text)."""
-    text = read_catalog_csv(spark, path)
+def read_delivery(spark: SparkSession, path: str, needed: Sequence[str] = ()) -> DataFrame:
+    """A raw catalog delivered as CSV, one file or a folder of them, typed like the Parquet delivery.
+
+    Columns are found by their names in the header, in any order; the files of a folder must agree on it.  Further
+    columns are left out, and those that the delivery lacks are NULL.  One that lacks a column in ``needed`` is refused.
+    """
+    text = spark.read.options(**CSV_OPTIONS, enforceSchema="false").csv(path)
+    names = {c.removeprefix(BOM): c for c in text.columns}
+    missing = [c for c in needed if c not in names]
+    if missing:
+        raise ValueError(f"the delivery at {path} has no column {', '.join(missing)}")
+    typed = {T.LongType(): to_long, T.DoubleType(): to_number}
     cols = []
     for f in RAW_CATALOG_SCHEMA.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.LongType):
-            c = to_long(c)
-        elif isinstance(f.dataType, T.DoubleType):
-            c = to_number(c)
-        cols.append(c.alias(f.name))
+        c = F.col(f"`{names[f.name]}`") if f.name in names else F.lit(None).cast("string")
+        cols.append(typed.get(f.dataType, lambda same: same)(c).alias(f.name))
     return text.select(*cols)
 
 

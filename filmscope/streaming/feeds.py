@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filmscope.functions.parsing import to_number
 from filmscope.plans import updates
-from filmscope.sources.catalog import RATING_SNAPSHOTS, TITLE_UPDATES
-from filmscope.streaming.changelog import read_current, read_table_stream, start, write_batch
+from filmscope.sources.catalog import RATING_SNAPSHOTS, SCHEMAS, TITLE_UPDATES
+from filmscope.sources.film_store import FilmStore
+from filmscope.streaming.changelog import batch_path, read_current, read_table_stream, start, write_batch
 
 MICROS_PER_DAY = 86_400_000_000
 LATE_AFTER_MICROS = 24 * 3_600_000_000
@@ -63,24 +64,49 @@ def current_ratings(spark: SparkSession, out_path: str) -> DataFrame:
     )
 
 
+def start_rating_log(
+    spark: SparkSession, source_dir: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None, **trigger
+) -> StreamingQuery:
+    """Keep every capture as it came, a small batch at a time."""
+    snaps = read_table_stream(spark, source_dir, RATING_SNAPSHOTS, max_files_per_trigger)
+    return start(snaps, checkpoint, _write_to(out_path), output_mode="append", **trigger)
+
+
+def logged_captures(spark: SparkSession, out_path: str) -> DataFrame:
+    """Each capture in the log once, however often and late it was delivered."""
+    names = SCHEMAS[RATING_SNAPSHOTS].fieldNames()
+    return read_current(spark, out_path, ["snapshot_id"]).select(names)
+
+
 # --- catalog change feed ----------------------------------------------------------
 
 
 def start_title_updates(
-    spark: SparkSession, source_dir: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None, **trigger
+    spark: SparkSession,
+    source_dir: str,
+    out_path: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    store: FilmStore | None = None,
+    **trigger,
 ) -> StreamingQuery:
-    """Keep each title's winning change (latest changed_at, ties to larger update_id)."""
+    """Keep each title's winning change (latest changed_at, ties to larger update_id).
+
+    With a ``store``, each micro-batch is merged into its films table too.  A batch that is replayed after a failure
+    merges the same winners again, which changes nothing.
+    """
     feed = read_table_stream(spark, source_dir, TITLE_UPDATES, max_files_per_trigger)
-    return start(updates.update_winners(feed), checkpoint, _write_to(out_path), **trigger)
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id, out_path)
+        if store is not None:
+            store.merge(spark.read.schema(batch.schema).parquet(batch_path(out_path, batch_id)))
 
-def current_winners(spark: SparkSession, out_path: str) -> DataFrame:
-    return read_current(spark, out_path, ["id"])
+    return start(updates.update_winners(feed), checkpoint, handle, **trigger)
 
 
-def current_films(films: DataFrame, winners: DataFrame) -> DataFrame:
-    """The films table merged with the winners so far (merge on read)."""
-    return updates.films_after_updates(films, winners)
+def current_winners(spark: SparkSession, out_path: str) -> DataFrame:
+    return read_current(spark, out_path, ["id"])
 
 
 def start_update_volume_by_day(

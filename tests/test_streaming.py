@@ -13,7 +13,8 @@ import pytest
 from compare import assert_same_rows
 from filmscope import jobs
 from filmscope.plans import cleaning, genres, updates, volume
-from filmscope.sources.catalog import RATING_SNAPSHOTS_SCHEMA, read_table, read_title_updates
+from filmscope.sources import film_store, versions
+from filmscope.sources.catalog import RATING_SNAPSHOTS_SCHEMA, TITLE_UPDATES_SCHEMA, read_table
 from filmscope.streaming import catalog_stream, changelog, feeds
 
 
@@ -138,9 +139,55 @@ def test_title_update_stream_matches_batch(spark, sf01, tmp_dir):
     assert sum(v[0] for v in volume_rows.values()) == distinct_ids
 
 
-def test_streamed_changes_reach_the_films_table(spark, sf001, monkeypatch):
-    written, write = [], jobs.materialize
-    monkeypatch.setattr(jobs, "materialize", lambda df, path: written.append(write(df, path)) or written[-1])
-    jobs.stream_title_updates_upsert(spark, sf001)
-    expected = updates.films_after_updates(jobs.films(spark, sf001), updates.update_winners(read_title_updates(spark, sf001)))
-    assert sorted(map(repr, written[-1].collect())) == sorted(map(repr, expected.collect()))
+def test_streamed_changes_reach_the_films_table(spark, sf001, tmp_dir):
+    """After each micro-batch, the films table has the changes that arrived so far."""
+    src = os.path.join(tmp_dir, "src")
+    os.makedirs(src)
+    table, half, paths = _split_copy(sf001, "title_updates", src)
+    raw = read_table(spark, sf001, "film_titles")
+    store = film_store.FilmStore(spark, os.path.join(tmp_dir, "films"))
+    store.create(raw)
+    for which in (0, 1):
+        _deliver(table, half, paths, which)
+        changelog.run_to_end(feeds.start_title_updates(spark, src, f"{tmp_dir}/out", f"{tmp_dir}/ck", store=store))
+        arrived = spark.read.schema(TITLE_UPDATES_SCHEMA).parquet(src)
+        expected = updates.films_after_updates(jobs.films(spark, sf001), updates.update_winners(arrived), updates.catalog_texts(raw))
+        assert sorted(map(repr, store.films().collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_a_stream_is_known_by_its_address_from_any_folder(monkeypatch, tmp_dir):
+    here = changelog.source_key("hdfs://store/catalog"), changelog.source_key(os.path.abspath("catalog"))
+    monkeypatch.chdir(tmp_dir)
+    assert changelog.source_key("hdfs://store/catalog") == here[0] != here[1] != changelog.source_key("catalog")
+
+
+def test_folds_change_nothing_for_readers(spark, tmp_dir, monkeypatch):
+    """Made-up captures in small batches, with copies that arrive long after their original was folded."""
+    path = os.path.join(tmp_dir, "log")
+    capture = lambda i: (i % 7, f" value {i % 7} ", None)
+    write = lambda batch, rows: changelog.write_batch(spark.createDataFrame(rows, "key long, text string, none double"), batch, path)
+    write(-1, [])
+    rows, files = [], []
+    for batch in range(9):
+        write(batch, [capture(batch), capture(batch), capture(batch * 3)])
+        rows += [capture(batch), capture(batch), capture(batch * 3)]
+        before = changelog.read_batches(spark, path)
+        if batch % 4 == 3:
+            with monkeypatch.context() as patch:
+                patch.setattr(changelog.versions, "commit", lambda *_: 1 / 0)
+                with pytest.raises(ZeroDivisionError):
+                    changelog.fold(spark, path, least=1)
+            changelog.fold(spark, path, least=2)
+        for reader in (before, changelog.read_batches(spark, path)):
+            assert_same_rows(_rows(reader.drop("batch_id")), rows)
+        files.append(len(versions.parts(spark, f"{path}/_folded")))
+    assert files == [0, 0, 0, 1, 1, 1, 1, 2, 2]
+    changelog.fold(spark, path, ["key"], least=1)
+    assert changelog._folded(spark, path)[1] == 7 and len(versions.parts(spark, f"{path}/_folded")) == 1
+    assert_same_rows(_rows(changelog.read_current(spark, path, ["key"])), sorted(set(rows)))
+
+
+def test_rating_log_holds_each_capture_once(spark, odd_dir):
+    found = jobs.compact_rating_log(spark, odd_dir)
+    assert_same_rows(_rows(found), _rows(read_table(spark, odd_dir, "rating_snapshots").distinct()))
+    assert_same_rows(_rows(updates.latest_rating_per_title(found)), _rows(jobs.latest_rating_per_title(spark, odd_dir)))
