@@ -21,25 +21,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmscope.llm.tables import saved
-from filmscope.llm.text_columns import let, words
+from filmscope.llm.text_columns import words
 
 #: Labelled documents that the classifier is fitted on, at most: as many of each domain, a fixed choice by hash of the id.
 LABELLED_SAMPLE = 12_000
-#: What the classifier takes as words: runs of letters, and runs of other characters between them.
-PIECE = r"\p{L}++|[^\p{L}\s]++"
-#: Letters at a word's start that count as a feature too, so that forms of a telling word support each other.
-START = 5
-#: Labelled documents that must have a feature for it to count, and the weight of the penalty on all coefficients' sum.
-LEAST_DOCUMENTS, SPARSITY = 3, 0.0003
+#: What the classifier takes as words: the first letters of each, so that forms of a telling word support each other, and
+#: runs of other characters between words.
+PIECE = r"(\p{L}{1,5}+|[^\p{L}\s]++)(?:(?<=\p{L})\p{L}*+)?"
+#: Labelled documents that must have a word for it to count, and the weight of the penalty on all coefficients' sum.
+LEAST_DOCUMENTS, SPARSITY = 6, 0.0003
 #: Steps after which fitting ends, and the miss of the targets, as a share of all tokens, that is good enough.
 MOST_STEPS, TOLERANCE = 25, 1e-6
 
 
-def features(text: Column) -> Column:
-    """The words of ``text`` in lower case, and the starts of longer ones."""
-    pieces = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(PIECE), F.lit(0))
-    starts = lambda all_pieces: F.transform(F.filter(all_pieces, lambda p: F.length(p) > START), lambda p: F.concat(F.left(p, F.lit(START)), F.lit("-")))
-    return let(pieces, lambda found: F.concat(found, starts(found)))
+def pieces(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(PIECE), F.lit(1))
 
 
 def labelled_sample(docs: DataFrame, labelled: DataFrame, domains: list[str], most: int) -> tuple[DataFrame, dict[int, int]]:
@@ -52,7 +48,7 @@ def labelled_sample(docs: DataFrame, labelled: DataFrame, domains: list[str], mo
     for label in totals:
         of_one = known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most // len(domains))
         chosen = chosen.unionByName(of_one)
-    return saved(docs.join(F.broadcast(chosen), "doc_id").select("label", features(F.col("text")).alias("pieces")), "labelled-words"), totals
+    return saved(docs.join(F.broadcast(chosen), "doc_id").select("label", pieces(F.col("text")).alias("pieces")), "labelled-words"), totals
 
 
 def memberships(docs: DataFrame, labelled: DataFrame, domains: list[str], most: int = LABELLED_SAMPLE) -> DataFrame:
@@ -60,27 +56,29 @@ def memberships(docs: DataFrame, labelled: DataFrame, domains: list[str], most:
 
     ``labelled`` has doc_id and ``domain``; a document with two labels counts for both.  The classifier sees the words'
     frequencies and weighs the domains alike, so it learns rare ones too; its shares are then corrected for how frequent
-    each domain is among labelled documents.  Without labels of two domains at least, it has nothing to tell apart: then
+    each domain is among labelled documents.  Without labels of two domains, or words that
+    several labelled documents have, it has nothing to tell apart: then
     every document has the labels' own proportions, and equal shares if there are none.  A NULL text is an empty one, and
     repeated rows stay.  Other columns play no part.
     """
     docs = docs.select("doc_id", "text")
     counted = docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_tokens"), "text")
     sample, totals = labelled_sample(docs, labelled, domains, most)
-    if len(totals) < 2:
+    common = sample.select(F.explode(F.array_distinct("pieces")).alias("piece")).groupBy("piece").count()
+    if len(totals) < 2 or common.where(F.col("count") >= LEAST_DOCUMENTS).isEmpty():
         fixed = [totals.get(i, 0 if totals else 1) for i in range(len(domains))]
         return counted.select("doc_id", "n_tokens", F.array(*[F.lit(float(n / sum(fixed))) for n in fixed]).alias("shares"))
     chosen = {int(r["label"]): r["count"] for r in sample.groupBy("label").count().collect()}
     weight = F.create_map(*[F.lit(float(x)) for label, n in chosen.items() for x in (label, sum(chosen.values()) / n)])
     model = Pipeline(
         stages=[
-            CountVectorizer(inputCol="pieces", outputCol="counts", minDF=LEAST_DOCUMENTS, vocabSize=1 << 30),
+            CountVectorizer(inputCol="pieces", outputCol="counts", minDF=LEAST_DOCUMENTS, vocabSize=1 << 20),
             Normalizer(inputCol="counts", outputCol="features", p=1.0),
             LogisticRegression(family="multinomial", regParam=SPARSITY, elasticNetParam=1.0, maxIter=40, weightCol="weight"),
         ]
     ).fit(sample.withColumn("weight", weight[F.col("label")]))
     corrected = [F.coalesce(F.get("p", F.lit(i)), F.lit(0.0)) * float(totals.get(i, 0)) for i in range(len(domains))]
-    told = model.transform(counted.select("doc_id", "n_tokens", features(F.col("text")).alias("pieces")))
+    told = model.transform(counted.select("doc_id", "n_tokens", pieces(F.col("text")).alias("pieces")))
     told = told.select("doc_id", "n_tokens", vector_to_array("probability").alias("p")).select("doc_id", "n_tokens", F.array(*corrected).alias("p"))
     total = F.aggregate("p", F.lit(0.0), lambda a, b: a + b)
     return told.select("doc_id", "n_tokens", F.transform("p", lambda share: share / total).alias("shares"))

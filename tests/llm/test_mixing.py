@@ -40,3 +40,5 @@ def test_missing_labels_and_texts(spark):
     for some in (labels, labels.limit(0)):
         assert sorted(r["n_tokens"] for r in queries.mixed_rates(docs, some).collect()) == [0, 0, 1, 3]
     assert queries.mixed_rates(docs.limit(0), labels).count() == 0
+    two = spark.createDataFrame([(1, 1, 0), (2, 0, 0)], "doc_id long, quality int, toxic int")
+    assert queries.mixed_rates(docs, two).count() == 4
