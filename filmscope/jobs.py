@@ -383,11 +383,13 @@ def rating_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return rating_model.rating_features_long(table, fit)
 
 
+def _models(spark: SparkSession, source_dir: str) -> str:
+    return workspace_path(spark, "rating_models", changelog.source_key(source_dir))
+
+
 def _trained(spark: SparkSession, source_dir: str, params: rating_model.BoostingParams | None = None):
     rated = _rated(spark, source_dir)
-    trained = rating_model.fit_or_load(
-        spark, rated, workspace_path(spark, "rating_models"), params or rating_model.BoostingParams()
-    )
+    trained = rating_model.fit_or_load(spark, rated, _models(spark, source_dir), params or rating_model.BoostingParams())
     return rated, trained
 
 
@@ -398,8 +400,8 @@ def _held_out_predictions(spark: SparkSession, source_dir: str, params=None) ->
     return rated, trained, scored
 
 
-def rating_model_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    rated, trained, scored = _held_out_predictions(spark, source_dir)
+def rating_model_metrics(spark: SparkSession, source_dir: str, params: rating_model.BoostingParams | None = None) -> DataFrame:
+    rated, trained, scored = _held_out_predictions(spark, source_dir, params)
     n_features = len(rating_model.feature_names(trained.fit))
     sides = rated.agg(
         F.count_if(~rating_model.split_flag()).alias("n_train"), F.count_if(rating_model.split_flag()).alias("n_test")
@@ -416,14 +418,14 @@ def _metrics_row(spark: SparkSession, n_features: int, sides: DataFrame, m: Data
     )
 
 
-def rating_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, trained = _trained(spark, source_dir)
+def rating_drivers(spark: SparkSession, source_dir: str, params: rating_model.BoostingParams | None = None) -> DataFrame:
+    _, trained = _trained(spark, source_dir, params)
     top = rating_model.feature_importance(trained.model, trained.fit.feature_names, 20)
     return spark.createDataFrame(top, "feature string, importance double, rank int")
 
 
-def actual_vs_predicted(spark: SparkSession, source_dir: str) -> DataFrame:
-    rated, _, scored = _held_out_predictions(spark, source_dir)
+def actual_vs_predicted(spark: SparkSession, source_dir: str, params: rating_model.BoostingParams | None = None) -> DataFrame:
+    rated, _, scored = _held_out_predictions(spark, source_dir, params)
     lo, hi = rated.agg(F.min("rating"), F.max("rating")).first()
     return scored.select(
         "id",
@@ -434,9 +436,13 @@ def actual_vs_predicted(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def score_catalog_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Predict a rating for every film with the saved model and write the scores table."""
-    _, trained = _trained(spark, source_dir)
+def score_catalog_ratings(spark: SparkSession, source_dir: str, params: rating_model.BoostingParams | None = None) -> DataFrame:
+    """Predict a rating for every film with the model trained last, and write the scores table.
+
+    A new delivery is scored by the saved model; one is trained only where the source has none yet.
+    """
+    params = params or rating_model.BoostingParams()
+    trained = rating_model.newest_model(spark, _models(spark, source_dir), params) or _trained(spark, source_dir, params)[1]
     all_films = inputs.with_rating(films(spark, source_dir))
     table = rating_model.feature_table(all_films, trained.fit, trained.scores)
     scored = trained.model.transform(table).select("id", F.col("prediction").alias("predicted"))
