@@ -34,6 +34,6 @@ def parts(spark: SparkSession, path: str) -> dict[str, tuple[str, int]]:
     return {}
 
 
-def read_folders(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
+def read_folders(spark: SparkSession, folders: list[str], schema: StructType | str) -> DataFrame:
     """The rows in ``folders``; none for no folder."""
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
