@@ -30,24 +30,27 @@ def perspectives(turns: DataFrame) -> DataFrame:
     follow each other in order of role and text, turns without one come first, and repeated rows
     are repeated turns.  A NULL text is empty.  A turn without a role is a user named
     ``unknown``, who has no perspective; nor has a dialogue that only such or system turns make
-    up.  Turns without conv_id form one dialogue.  Markers within a text are broken up.
+    up.  Turns without conv_id form one dialogue.  Markers within a text or a name are broken up, and
+    a name takes one line, so neither can pass for a turn of somebody else.
     """
-    said = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|im_(start|end)\|>", "< |im_$1| >")
+    harmless = lambda text: F.regexp_replace(text, r"<\|im_(start|end)\|>", "< |im_$1| >")
+    said = harmless(F.coalesce("text", F.lit("")))
     turns = turns.select(
         F.col("conv_id").alias("dialogue"),
         "turn",
         F.coalesce("role", F.lit("unknown")).alias("speaker"),
+        F.col("role").isNotNull().alias("known"),
         said.alias("said"),
         F.coalesce(F.floor(F.col("turn") / TURNS_TOGETHER), F.lit(-(2**62))).alias("stretch"),
     )
     speakers = (
-        turns.where(~F.col("speaker").isin("system", "unknown"))
+        turns.where(F.col("known") & (F.col("speaker") != "system"))
         .select(F.col("dialogue").alias("conv_id"), F.col("speaker").alias("participant"))
         .distinct()
     )
-    own, scene = F.col("speaker") == F.col("participant"), F.col("speaker") == "system"
+    own, scene = F.col("known") & (F.col("speaker") == F.col("participant")), F.col("speaker") == "system"
     role = F.when(own, "assistant").when(scene, "system").otherwise("user")
-    name = F.when(~own & ~scene, F.col("speaker"))
+    name = F.when(~own & ~scene, F.regexp_replace(harmless(F.col("speaker")), r"\s*\R\s*", " "))
     head = F.concat(F.lit(OPEN), role, F.coalesce(F.concat(F.lit(" name="), name), F.lit("")), F.lit("\n"))
     rendered = turns.join(speakers, F.col("dialogue").eqNullSafe(F.col("conv_id"))).select(
         "conv_id",

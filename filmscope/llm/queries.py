@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +37,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, from a rollup that takes in the whole table."""
-    path = byte_pair.default_tokenizer()
-    rollup = token_rollup.TokenRollup(spark, workspace_path(spark, "corpus", f"token-rollup-{uuid.uuid4().hex}"))
-    rollup.commit("documents", token_rollup.signed(token_rollup.token_counts(corpus_table(spark, folder, "documents"), path), 1))
+    """Documents and tokens by source, language and tokenizer, from a rollup kept for the folder.
+
+    The first run takes in the whole table, later ones what has changed since.
+    """
+    place = hashlib.sha256(folder.encode()).hexdigest()[:16]
+    rollup = token_rollup.TokenRollup(spark, workspace_path(spark, "corpus", f"token-rollup-{place}"))
+    rollup.follow(corpus_table(spark, folder, "documents"), byte_pair.default_tokenizer())
     return rollup.totals()
 
 
