@@ -22,6 +22,8 @@ from filmscope.llm.tables import saved
 
 #: Vectors to a block and queries to a block, on average.
 BLOCK, QUERY_BLOCK = 8192, 2048
+#: Blocks of either kind that meet in one task.
+LOT = 64
 #: Vectors whose lengths differ by less than this factor share a length class.
 LENGTH_STEP = 1.1
 #: Least cosine from which vectors are picked by coordinate.
@@ -57,6 +59,23 @@ def grouped_by_length(vectors: DataFrame, size: int) -> DataFrame:
     return dealt.select("width", "block", "length", "vec_id", "vector").groupBy("width", "block").applyInArrow(packed, BLOCK_SCHEMA)
 
 
+def block_pairs(queries: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Every row of ``queries`` with every row of ``blocks`` of the same width.
+
+    Both sides are dealt into lots of about ``LOT`` rows and each pair of lots meets under a key of
+    its own, so that vectors of one width still spread over tasks.  The table of widths is small: vectors
+    of n different widths hold n * n / 2 numbers or more.
+    """
+    lots = lambda rows, name: rows.groupBy("width").agg(F.ceil(F.count("*") / LOT).alias(name))
+    both = lots(queries, "query_lots").join(lots(blocks, "block_lots"), "width")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n).cast("int") - 1))
+    lot = lambda name, n: F.pmod(F.xxhash64(name), n).cast("int")
+    left = queries.join(F.broadcast(both), "width").withColumns({"query_lot": lot("query_block", "query_lots"), "block_lot": each("block_lots")})
+    right = blocks.join(F.broadcast(both), "width").withColumns({"block_lot": lot("block", "block_lots"), "query_lot": each("query_lots")})
+    sizes = ["query_lots", "block_lots"]
+    return left.drop(*sizes).join(right.drop(*sizes), ["width", "query_lot", "block_lot"]).drop("query_lot", "block_lot")
+
+
 def unpack(ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
     ids = np.frombuffer(ids, np.int64)
     return ids, np.frombuffer(vectors, np.float64).reshape(len(ids), -1)
@@ -136,13 +155,13 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
     # The k-th best score within one block, of the longest vectors, is a lower bound for each query.
     seed = blocks.groupBy("width").agg(F.max_by("block", F.struct(F.col("n") > k, "longest", "block")).alias("block"))
     bounds = saved(
-        queries.join(blocks.join(seed, ["width", "block"]), "width").mapInPandas(
+        block_pairs(queries, blocks.join(seed, ["width", "block"])).mapInPandas(
             least_scores, "width int, query_block string, least binary, needed double"
         ),
         "query-bounds",
     )
     # Pairs of blocks are chosen by their lengths; only then do the vectors come in.
-    pairs = bounds.join(blocks.select("width", "block", "longest"), "width").where("longest * (1 + 1e-9) >= needed")
+    pairs = block_pairs(bounds, blocks.select("width", "block", "longest")).where("longest * (1 + 1e-9) >= needed")
     pairs = pairs.drop("longest", "needed").join(queries, ["width", "query_block"]).join(blocks, ["width", "block"])
 
     def block_hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -16,6 +16,7 @@ def brute_force(vectors, queries, k):
 def test_top_partners_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(inner_products, "BLOCK", 50)
     monkeypatch.setattr(inner_products, "QUERY_BLOCK", 20)
+    monkeypatch.setattr(inner_products, "LOT", 3)
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(6, 12))
     vectors = {i: np.floor(draw.lognormal(3, 0.8) * (centres[i % 6] + draw.normal(scale=0.1, size=12))) for i in range(400)}
