@@ -36,6 +36,8 @@ FIRST_LOOK = 0.3
 BANDS = 4
 #: Parts that tokens are dealt to, for each shuffle partition.
 PARTS = 8
+#: Sets with more than this part of all documents count as frequent.
+FREQUENT = 1000
 
 Reader = Callable[[pd.DataFrame], tuple[np.ndarray, np.ndarray]]
 
@@ -230,9 +232,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     every = saved(docs.mapInPandas(summaries, "doc_id long, n_shingles long, n_looked_at long, set_id long, set_check long"), "summaries")
     key = ["set_id", "set_check"]
-    distinct = every.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*key).agg(
-        F.min("doc_id").alias("item"), F.first("n_shingles").alias("size"), F.first("n_looked_at").alias("seen")
-    )
+    distinct = every.where("n_shingles > 0").groupBy(*key).agg(
+        F.min("doc_id").alias("item"), F.first("n_shingles").alias("size"), F.first("n_looked_at").alias("seen"), F.count("*").alias("copies")
+    ).where("item IS NOT NULL")
 
     def read(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         some: list[np.ndarray] = []
@@ -279,5 +281,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         possible = (100 - LEAST_PERCENT) * F.col("shared") >= LEAST_PERCENT * (own + F.col("least_own"))
         tried = tried.join(bound, "token").where(possible).drop("least_own")
     groups = groups.select(F.col("node").alias("item"), F.col("component").alias("group"))
-    placed = distinct.join(groups, "item", "left").select(*key, F.coalesce("group", "item").alias("component"))
-    return every.join(placed, key, "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    placed = saved(distinct.join(groups, "item", "left").select(*key, "copies", F.coalesce("group", "item").alias("component")), "components")
+    return every.select("doc_id", "n_shingles", *key).transform(with_components, placed)
+
+
+def with_components(every: DataFrame, placed: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id of all documents, from the components of the different sets.
+
+    Sets that more than one in ``FREQUENT`` documents has are fewer than ``FREQUENT``, so they go to
+    every task; copies of one text needn't meet in one.
+    """
+    key, often = ["set_id", "set_check"], F.col("copies") > every.count() / FREQUENT
+    result = "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
+    none = every.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    some = every.where("n_shingles > 0").join(F.broadcast(placed.where(often).select(*key, F.col("component").alias("of_many"))), key, "left")
+    many = some.where("of_many IS NOT NULL").select("doc_id", "n_shingles", F.col("of_many").alias("component_id"))
+    few = some.where("of_many IS NULL").join(placed.where(~often), key, "left").select(*result)
+    return none.unionByName(many).unionByName(few)
