@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmscope.plans import cleaning, finance, genres, history, inputs, past_reputation, rating_model, ratings, reports, shorts, updates, volume
+from filmscope.plans import cleaning, finance, genres, history, inputs, past_reputation, rating_effects, rating_model, ratings, reports, shorts, updates, volume
 from filmscope.sources import catalog, versions
 from filmscope.sources.csv_io import export_films_csv as _export_csv
 from filmscope.sources.csv_io import read_delivery
@@ -271,6 +271,11 @@ def director_rating_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return ratings.director_rating_stats(_popular(spark, source_dir))
 
 
+def person_rating_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each director, lead and writer adds to ratings, apart from those they work with."""
+    return rating_effects.person_rating_effects(_popular(spark, source_dir))
+
+
 def director_class_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return ratings.director_class_distribution(_popular(spark, source_dir))
 
