publish_reports: pick films and popular films once for all reports

Symptom: publish_reports scanned the whole typed catalog for each of its 23 reports and picked the films anew for 13 of them.
Evidence: over 909,000 catalog lines (0.09 GB) it read 22.7 million rows and took 776 CPU seconds a GB.
Fix: films, with the columns that reports read, and popular films are written once per run; reports on them read these smaller tables.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 982 -> 746 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 1.27 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 168 -> 102 MB; at 6 GB of input CPU 3060 -> 2160 s, shuffle 1.59 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 24.20 -> 7.45 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 996 -> 804 s, shuffle 0.34 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 1.28 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 139 -> 102 MB.

@@ -105,14 +105,17 @@ PUBLISHED_AT_ONCE = 4
 def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write every report as a table of its own: ``report, n_rows``.
 
-    The catalog is parsed once, and all reports read the typed table.  They replace the earlier ones together, once
-    the last is written; until then, and if a report fails, ``published_report`` finds the earlier ones.
+    The catalog is parsed once, and its films and popular films are picked once; each report reads the smallest of these
+    tables that has its lines.  They replace the earlier ones together, once the last is written; until then, and if a
+    report fails, ``published_report`` finds the earlier ones.
     """
     typed = materialize(cleaning.typed_catalog(_raw(spark, source_dir)), workspace_path(spark, "catalog_for_reports"))
+    picked = materialize(cleaning.clean_feature_films(typed).select(*reports.FILM_COLUMNS), workspace_path(spark, "films_for_reports"))
+    stored = {"films": picked, "popular": materialize(inputs.popular(picked), workspace_path(spark, "popular_for_reports"))}
     folder = workspace_path(spark, "reports", f"run-{uuid.uuid4().hex}")
 
     def write(name: str) -> tuple[str, str, int]:
-        table = reports.report_table(name, typed)
+        table = reports.report_table(name, typed, stored)
         table.write.parquet(f"{folder}/{name}")
         return name, f"{folder}/{name}", spark.read.schema(table.schema).parquet(f"{folder}/{name}").count()
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -49,15 +49,35 @@ REPORTS = {
 }
 
 
-def report_table(name: str, typed: DataFrame) -> DataFrame:
-    """Report ``name`` from a typed catalog.  Ordered ones have a row for each genre at most, and come as one partition."""
+#: The films columns that reports read.
+FILM_COLUMNS = (
+    "id",
+    "release_year",
+    "runtime",
+    "genres_list",
+    "budget",
+    "revenue",
+    "AverageRating",
+    "IMDB_Rating",
+    "vote_count",
+    "Director",
+    "overview_sentiment",
+)
+
+
+def report_table(name: str, typed: DataFrame, stored: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Report ``name`` from a typed catalog.  Ordered ones have a row for each genre at most, and come as one partition.
+
+    ``stored`` has sources that were written as tables before, by name; any other is worked out from the catalog.
+    """
     report = REPORTS[name]
     films = cleaning.clean_feature_films
-    source = {
+    make = {
         "catalog": lambda: typed,
         "films": lambda: films(typed),
         "popular": lambda: inputs.popular(films(typed)),
         "genre_rows": lambda: cleaning.explode_genre_rows(typed),
-    }[report.source]()
+    }
+    source = stored[report.source] if stored and report.source in stored else make[report.source]()
     table = report.plan(source)
     return sort_by(table, report.order, not report.falling, report.tie).coalesce(1) if report.order else table

@@ -76,6 +76,24 @@ def test_published_reports_are_ordered_and_replaced_together(spark, odd_dir, mon
     assert jobs.published_report(spark, "top_genres").collect() == before
 
 
+def test_published_reports_read_the_smallest_table_with_their_lines(spark, odd_dir, monkeypatch):
+    folders = {"catalog": "catalog_for_reports", "genre_rows": "catalog_for_reports", "films": "films_for_reports", "popular": "popular_for_reports"}
+    make, read, raw = reports.report_table, {}, read_film_titles(spark, odd_dir)
+
+    def noted(name, *sources):
+        table = make(name, *sources)
+        read[name] = {file.split("/filmscope/")[1].split("/")[0] for file in table.inputFiles()}
+        return table
+
+    monkeypatch.setattr(reports, "report_table", noted)
+    jobs.publish_reports(spark, odd_dir)
+    for name, report in reports.REPORTS.items():
+        assert read[name] <= {folders[report.source]}
+        if report.source in ("films", "popular"):
+            assert_same_rows(jobs.published_report(spark, name).collect(), make(name, raw).collect())
+    assert set().union(*read.values()) == set(folders.values())
+
+
 def test_reports_of_an_empty_catalog(spark):
     typed = cleaning.typed_catalog(edge_catalog(spark).limit(0))
     assert sum(reports.report_table(name, typed).count() for name in ("titles_per_year", "top_genres", "rating_by_tone")) == 0
