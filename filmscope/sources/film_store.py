@@ -21,20 +21,29 @@ class FilmStore:
     A merge reads and rewrites only the buckets that have a changed title.  Readers see all of a merge or nothing of it,
     and one that dies halfway leaves the table as it was.  Beside the films lie, in the same buckets, the language and
     overview that the catalog has for each id, as changes come without them.
+
+    A store without films starts from ``catalog`` at its first merge.  ``lines`` is the number of catalog lines, if it is known.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, path: str, catalog: DataFrame | None = None, lines: int | None = None):
+        self.spark, self.path, self.catalog, self.lines = spark, path, catalog, lines
 
     def _buckets(self) -> int:
         return next((number for _, number in versions.parts(self.spark, self.path).values()), 0)
 
-    def create(self, raw: DataFrame) -> None:
-        """Fill the store with the films of a raw catalog, unless it has films already."""
+    def create(self, raw: DataFrame, winners: DataFrame | None = None) -> None:
+        """Fill the store with the films of a raw catalog, unless it has films already.
+
+        With ``winners``, films are written as they are after these changes, so that none is written twice.
+        """
         if self._buckets():
             return
-        buckets = max(FEWEST_BUCKETS, -(-raw.count() // BUCKET_LINES))
-        written = self._write("films", cleaning.clean_feature_films(raw), buckets) | self._write("texts", updates.catalog_texts(raw), buckets)
+        buckets = max(FEWEST_BUCKETS, -(-(raw.count() if self.lines is None else self.lines) // BUCKET_LINES))
+        written = self._write("texts", updates.catalog_texts(raw), buckets)
+        films = cleaning.clean_feature_films(raw)
+        if winners is not None:
+            films = updates.films_after_updates(films, winners, versions.read_folders(self.spark, list(written.values()), updates.TEXTS_SCHEMA))
+        written |= self._write("films", films, buckets)
         versions.commit(self.spark, self.path, [("all", self.path, buckets)] + [(name, folder, buckets) for name, folder in written.items()])
 
     def _bucket(self, buckets: int) -> Column:
@@ -57,9 +66,16 @@ class FilmStore:
         """The films as of the last merge."""
         return self._read("films", versions.parts(self.spark, self.path))
 
+    def texts(self, buckets: list[int]) -> DataFrame:
+        """Each id that the catalog has in these buckets, with its texts."""
+        return self._read("texts", versions.parts(self.spark, self.path), buckets)
+
     def merge(self, winners: DataFrame) -> list[int]:
         """Merge each title's winning change; merging it again changes nothing.  Returns the buckets rewritten."""
         parts, buckets = versions.parts(self.spark, self.path), self._buckets()
+        if not buckets and self.catalog is not None:
+            self.create(self.catalog, winners)
+            return list(range(self._buckets()))
         touched = sorted(r[0] for r in winners.select(self._bucket(buckets)).distinct().collect())
         if touched:
             films, texts = (self._read(kind, parts, touched) for kind in ("films", "texts"))

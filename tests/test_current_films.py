@@ -13,6 +13,8 @@ from filmscope.plans import cleaning, updates
 from filmscope.sources import versions
 from filmscope.sources.catalog import TITLE_UPDATES_SCHEMA, read_film_titles, read_title_updates
 from filmscope.sources.film_store import FilmStore
+from filmscope.sources.workspace import workspace_path
+from filmscope.streaming import changelog
 
 TEXTS = ("original_language", "overview")
 
@@ -95,3 +97,38 @@ def test_no_films_and_no_feed(spark, tmp_dir):
     assert store.films().count() == 0
     store.merge(updates.update_winners(spark.createDataFrame([message(1, 5, "upsert", 1)], TITLE_UPDATES_SCHEMA)))
     assert [r.id for r in store.films().collect()] == [5]
+
+
+@pytest.fixture
+def small_source(spark, tmp_dir):
+    """A made-up catalog with repeated, missing and short titles, and a feed for some of them and for a new one."""
+    film = {"release_year": "1990", "runtime": "80", "genres_list": "['A']"}
+    films = [film | {"id": i % 50, "overview": f"text {i}" if i % 3 else None} for i in range(80)]
+    films += [film | {"id": None}, film | {"id": 60, "runtime": "5", "overview": "short"}, film | {"id": 61, "title": None}]
+    feed = [message(1, 7, "upsert", 2), message(1, 7, "upsert", 2), message(2, 7, "delete", 1), message(3, 9, "delete", 3), message(4, 60, "upsert", 1)]
+    feed += [message(5, 900, "upsert", 1), message(6, 8, "upsert", 1, runtime=None), message(7, None, "upsert", 1)]
+    raw_frame(spark, films).write.parquet(f"{tmp_dir}/film_titles.parquet")
+    spark.createDataFrame(feed, TITLE_UPDATES_SCHEMA).write.parquet(f"{tmp_dir}/title_updates.parquet")
+    return tmp_dir
+
+
+def kept_table(spark, job, source):
+    """The store that a job keeps of a source, and how often its films were written."""
+    known = [name for name in versions.names(spark, workspace_path(spark, job)) if name.startswith(changelog.source_key(source))]
+    store = FilmStore(spark, workspace_path(spark, job, *known))
+    return store, sum(name.startswith("films-") for name in versions.names(spark, store.path))
+
+
+def merged_films(spark, source):
+    winners, raw = updates.update_winners(read_title_updates(spark, source)), read_film_titles(spark, source)
+    return sorted(map(repr, updates.films_after_updates(cleaning.clean_feature_films(raw), winners, updates.catalog_texts(raw)).collect()))
+
+
+def test_a_new_films_table_is_written_once_with_its_changes(spark, small_source):
+    found = sorted(map(repr, jobs.apply_title_updates(spark, small_source).collect()))
+    store, written = kept_table(spark, "films_updated", small_source)
+    assert written == 1 and sorted(map(repr, store.films().collect())) == merged_films(spark, small_source)
+    expected = updates.apply_title_updates(read_title_updates(spark, small_source), read_film_titles(spark, small_source))
+    assert found == sorted(map(repr, expected.collect()))
+    assert sorted(map(repr, jobs.apply_title_updates(spark, small_source).collect())) == found
+    assert sorted(map(repr, store.films().collect())) == merged_films(spark, small_source)
