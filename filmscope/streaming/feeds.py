@@ -93,13 +93,14 @@ def start_title_updates(
     """Keep each title's winning change (latest changed_at, ties to larger update_id).
 
     With a ``store``, each micro-batch is merged into its films table too.  A batch that is replayed after a failure
-    merges the same winners again, which changes nothing.
+    merges the same winners again, which changes nothing.  The empty batch that goes first isn't merged, so that a new
+    films table is written with its first changes.
     """
     feed = read_table_stream(spark, source_dir, TITLE_UPDATES, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id, out_path)
-        if store is not None:
+        if store is not None and batch_id >= 0:
             store.merge(spark.read.schema(batch.schema).parquet(batch_path(out_path, batch_id)))
 
     return start(updates.update_winners(feed), checkpoint, handle, **trigger)

@@ -112,11 +112,11 @@ def small_source(spark, tmp_dir):
     return tmp_dir
 
 
-def kept_table(spark, job, source):
-    """The store that a job keeps of a source, and how often its films were written."""
+def kept_tables(spark, job, source):
+    """The stores that a job keeps of a source, by path, and how often the films of each were written."""
     known = [name for name in versions.names(spark, workspace_path(spark, job)) if name.startswith(changelog.source_key(source))]
-    store = FilmStore(spark, workspace_path(spark, job, *known))
-    return store, sum(name.startswith("films-") for name in versions.names(spark, store.path))
+    stores = [FilmStore(spark, workspace_path(spark, job, name)) for name in known]
+    return {s.path: (s, sum(name.startswith("films-") for name in versions.names(spark, s.path))) for s in stores}
 
 
 def merged_films(spark, source):
@@ -126,9 +126,24 @@ def merged_films(spark, source):
 
 def test_a_new_films_table_is_written_once_with_its_changes(spark, small_source):
     found = sorted(map(repr, jobs.apply_title_updates(spark, small_source).collect()))
-    store, written = kept_table(spark, "films_updated", small_source)
+    [(store, written)] = kept_tables(spark, "films_updated", small_source).values()
     assert written == 1 and sorted(map(repr, store.films().collect())) == merged_films(spark, small_source)
     expected = updates.apply_title_updates(read_title_updates(spark, small_source), read_film_titles(spark, small_source))
     assert found == sorted(map(repr, expected.collect()))
     assert sorted(map(repr, jobs.apply_title_updates(spark, small_source).collect())) == found
     assert sorted(map(repr, store.films().collect())) == merged_films(spark, small_source)
+
+
+def test_a_new_films_table_is_written_once_with_the_first_streamed_changes(spark, small_source):
+    found = sorted(map(repr, jobs.stream_title_updates_upsert(spark, small_source).collect()))
+    expected = updates.apply_title_updates(read_title_updates(spark, small_source), read_film_titles(spark, small_source))
+    assert found == sorted(map(repr, expected.collect()))
+    first = kept_tables(spark, "films_streamed", small_source)
+    [(store, written)] = first.values()
+    assert written == 1 and sorted(map(repr, store.films().collect())) == merged_films(spark, small_source)
+
+    # More catalog lines and no more changes: the new catalog has a films table all the same.
+    raw_frame(spark, [{"id": 70, "release_year": "1990", "runtime": "80", "genres_list": "['A']"}]).write.mode("append").parquet(f"{small_source}/film_titles.parquet")
+    assert sorted(map(repr, jobs.stream_title_updates_upsert(spark, small_source).collect())) == found
+    [(store, written)] = [known for path, known in kept_tables(spark, "films_streamed", small_source).items() if path not in first]
+    assert written == 1 and store.films().count() == jobs.films(spark, small_source).count()
