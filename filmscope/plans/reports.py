publish_reports: parse and store only the catalog columns that reports read

Symptom: publish_reports typed and stored every catalog column for its run, though no report reads the overview, homepage, language, star, writer or average vote.
Evidence: over 909,000 catalog lines (0.09 GB) the stored table had 129 MB; the run took 0.19 GB of disk and 650 CPU seconds a GB.
Fix: the typed table is cut to the columns of the reports before it is written, so the scan and the parsers skip the rest too.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 982 -> 746 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 1.27 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 168 -> 102 MB; at 6 GB of input CPU 3060 -> 2160 s, shuffle 1.59 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 24.20 -> 7.45 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 996 -> 804 s, shuffle 0.34 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 1.28 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 139 -> 102 MB.

@@ -6,9 +6,11 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from filmscope.operators.ranking import sort_by
 from filmscope.plans import cleaning, finance, genres, inputs, ratings, shorts, volume
+from filmscope.sources.catalog import RAW_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ REPORTS = {
 }
 
 
-#: The films columns that reports read.
+#: The columns that reports read of films, and of the typed catalog.
 FILM_COLUMNS = (
     "id",
     "release_year",
@@ -63,6 +65,13 @@ FILM_COLUMNS = (
     "Director",
     "overview_sentiment",
 )
+CATALOG_COLUMNS = (*FILM_COLUMNS, "title", "release_date", "delivered")
+
+
+def films_for_reports(typed: DataFrame) -> DataFrame:
+    """The films that reports read, from a typed catalog with at least ``CATALOG_COLUMNS``."""
+    whole = typed.withColumns({c: F.lit(None) for c in RAW_COLUMNS if c not in typed.columns})
+    return cleaning.clean_feature_films(whole).select(*FILM_COLUMNS)
 
 
 def report_table(name: str, typed: DataFrame, stored: Mapping[str, DataFrame] | None = None) -> DataFrame:

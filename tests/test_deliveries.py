@@ -83,6 +83,7 @@ def test_published_reports_read_the_smallest_table_with_their_lines(spark, odd_d
     def noted(name, *sources):
         table = make(name, *sources)
         read[name] = {file.split("/filmscope/")[1].split("/")[0] for file in table.inputFiles()}
+        assert "overview" not in sources[0].columns
         return table
 
     monkeypatch.setattr(reports, "report_table", noted)
