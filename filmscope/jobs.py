publish_reports: count genres once for the five reports that share the counts

Symptom: publish_reports counted the genres of each decade three times, and shorts and features of each genre twice.
Evidence: over 909,000 catalog lines (0.09 GB) it read 15.3 million rows in 22 scans of catalog or films lines and ran 201 stages.
Fix: both tables of counts are made once per run and given to the reports on decade shares and on shorts by genre, which still count for themselves when called alone.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 982 -> 746 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 1.27 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 168 -> 102 MB; at 6 GB of input CPU 3060 -> 2160 s, shuffle 1.59 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 24.20 -> 7.45 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 996 -> 804 s, shuffle 0.34 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 1.28 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 139 -> 102 MB.

@@ -106,13 +106,16 @@ def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write every report as a table of its own: ``report, n_rows``.
 
     The columns that reports read are parsed once, and the catalog's films and popular films are picked once; each
-    report reads the smallest of these tables that has its lines.  Reports replace the earlier ones together, once the
-    last is written; until then, and if a report fails, ``published_report`` finds the earlier ones.
+    report reads the smallest of these tables that has its lines, or counts that several reports share.  Reports replace
+    the earlier ones together, once the last is written; until then, and if a report fails, ``published_report`` finds the
+    earlier ones.
     """
     typed = cleaning.typed_catalog(_raw(spark, source_dir)).select(*reports.CATALOG_COLUMNS)
     typed = materialize(typed, workspace_path(spark, "catalog_for_reports"))
     picked = materialize(reports.films_for_reports(typed), workspace_path(spark, "films_for_reports"))
     stored = {"films": picked, "popular": materialize(inputs.popular(picked), workspace_path(spark, "popular_for_reports"))}
+    stored["decade_genres"] = reuse(genres.decade_genre_counts(picked))
+    stored["short_genres"] = reuse(shorts.genre_short_counts(cleaning.explode_genre_rows(typed)))
     folder = workspace_path(spark, "reports", f"run-{uuid.uuid4().hex}")
 
     def write(name: str) -> tuple[str, str, int]:

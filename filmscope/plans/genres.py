@@ -92,20 +92,20 @@ def _ranked_genres(counts: DataFrame) -> DataFrame:
     return totals.withColumn("genre_rank", F.row_number().over(w))
 
 
-def genre_share_by_decade(films: DataFrame, k: int = 10) -> DataFrame:
+def genre_share_by_decade(films: DataFrame, k: int = 10, counts: DataFrame | None = None) -> DataFrame:
     """``decade, genre, genre_rank, n, pct``: decade shares of the ``k`` overall most frequent genres.
 
     ``pct`` keeps the decade's denominator of all tag occurrences, so the kept
-    genres may sum to less than 100.
+    genres may sum to less than 100.  ``counts`` has the films' ``decade_genre_counts``, if they are at hand.
     """
-    counts = decade_genre_counts(films)
+    counts = decade_genre_counts(films) if counts is None else counts
     ranks = _ranked_genres(counts).filter(F.col("genre_rank") <= k).select("genre", "genre_rank")
     return counts.join(ranks, "genre").select("decade", "genre", "genre_rank", "n", "pct")
 
 
-def niche_genre_share(films: DataFrame, k: int = 10) -> DataFrame:
+def niche_genre_share(films: DataFrame, k: int = 10, counts: DataFrame | None = None) -> DataFrame:
     """Shares of the genres outside the top ``k``, with their mean share, decade tail total and its peak."""
-    counts = decade_genre_counts(films)
+    counts = decade_genre_counts(films) if counts is None else counts
     ranks = _ranked_genres(counts).filter(F.col("genre_rank") > k).select("genre")
     tail = counts.join(ranks, "genre")
     tail = tail.withColumns(
@@ -118,9 +118,11 @@ def niche_genre_share(films: DataFrame, k: int = 10) -> DataFrame:
     return tail.select("decade", "genre", "pct", "mean_pct", "tail_pct", "max_tail_pct")
 
 
-def selected_genre_share(films: DataFrame, genres: tuple[str, ...] = SELECTED_GENRES, marked=MARKED_CELL) -> DataFrame:
+def selected_genre_share(
+    films: DataFrame, genres: tuple[str, ...] = SELECTED_GENRES, marked=MARKED_CELL, counts: DataFrame | None = None
+) -> DataFrame:
     """``decade, genre, pct, is_marked``: shares of chosen genres; one fixed cell is marked."""
-    counts = decade_genre_counts(films).filter(F.col("genre").isin(*genres))
+    counts = (decade_genre_counts(films) if counts is None else counts).filter(F.col("genre").isin(*genres))
     mark = (F.col("genre") == F.lit(marked[0])) & (F.col("decade") == F.lit(marked[1]))
     return counts.select("decade", "genre", "pct", mark.alias("is_marked"))
 

@@ -15,13 +15,17 @@ from filmscope.sources.catalog import RAW_COLUMNS
 
 @dataclass(frozen=True)
 class Report:
-    """``source`` is the catalog, its films, its popular films or its genre rows; ``order`` a column, and ``falling`` its direction."""
+    """``source`` is the catalog, its films, its popular films or its genre rows; ``order`` a column, and ``falling`` its direction.
+
+    ``counts`` names the counts that the report shares with others.
+    """
 
     source: str
-    plan: Callable[[DataFrame], DataFrame]
+    plan: Callable[..., DataFrame]
     order: str | None = None
     falling: bool = False
     tie: str = "genre"
+    counts: str | None = None
 
 
 REPORTS = {
@@ -32,15 +36,15 @@ REPORTS = {
     "top_genres": Report("catalog", genres.top_genres, "n"),
     "genre_count_trend": Report("catalog", genres.genre_count_trend),
     "genre_complexity_mix": Report("catalog", genres.genre_complexity_mix),
-    "genre_share_by_decade": Report("films", genres.genre_share_by_decade),
-    "niche_genre_share": Report("films", genres.niche_genre_share, "mean_pct", falling=True),
-    "selected_genre_share": Report("films", genres.selected_genre_share),
+    "genre_share_by_decade": Report("films", genres.genre_share_by_decade, counts="decade_genres"),
+    "niche_genre_share": Report("films", genres.niche_genre_share, "mean_pct", falling=True, counts="decade_genres"),
+    "selected_genre_share": Report("films", genres.selected_genre_share, counts="decade_genres"),
     "film_genre_count_trend": Report("films", genres.film_genre_count_trend),
     "finance_trend": Report("films", finance.finance_trend),
     "rating_trend": Report("films", ratings.rating_trend),
     "distinct_short_share": Report("genre_rows", shorts.distinct_short_share),
-    "short_vs_feature_genres": Report("genre_rows", shorts.short_vs_feature_genres, "shorts_pct"),
-    "short_penetration": Report("genre_rows", shorts.short_penetration, "short_pct", falling=True),
+    "short_vs_feature_genres": Report("genre_rows", shorts.short_vs_feature_genres, "shorts_pct", counts="short_genres"),
+    "short_penetration": Report("genre_rows", shorts.short_penetration, "short_pct", falling=True, counts="short_genres"),
     "numeric_correlations": Report("films", ratings.numeric_correlations),
     "rating_by_runtime": Report("films", ratings.rating_by_runtime),
     "genre_rating_stats": Report("films", ratings.genre_rating_stats, "mean"),
@@ -77,7 +81,7 @@ def films_for_reports(typed: DataFrame) -> DataFrame:
 def report_table(name: str, typed: DataFrame, stored: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Report ``name`` from a typed catalog.  Ordered ones have a row for each genre at most, and come as one partition.
 
-    ``stored`` has sources that were written as tables before, by name; any other is worked out from the catalog.
+    ``stored`` has sources and shared counts that were written before, by name; any other is worked out from the catalog.
     """
     report = REPORTS[name]
     films = cleaning.clean_feature_films
@@ -88,5 +92,5 @@ def report_table(name: str, typed: DataFrame, stored: Mapping[str, DataFrame] |
         "genre_rows": lambda: cleaning.explode_genre_rows(typed),
     }
     source = stored[report.source] if stored and report.source in stored else make[report.source]()
-    table = report.plan(source)
+    table = report.plan(source, counts=stored[report.counts]) if stored and report.counts in stored else report.plan(source)
     return sort_by(table, report.order, not report.falling, report.tie).coalesce(1) if report.order else table

@@ -36,17 +36,27 @@ def distinct_short_share(genre_rows: DataFrame) -> DataFrame:
     return flag_rate(first, ["release_year"], "is_short", "short_pct")
 
 
-def short_vs_feature_genres(genre_rows: DataFrame, k: int = 10, drop: str = INVALID_TAG) -> DataFrame:
+def genre_short_counts(genre_rows: DataFrame, drop: str = INVALID_TAG) -> DataFrame:
+    """``genre, n, n_short``: tag rows of each genre, and those of shorts."""
+    rows = inputs.tagged(genre_rows).filter(F.col("genre") != drop)
+    return rows.groupBy("genre").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_short")).alias("n_short"))
+
+
+def short_vs_feature_genres(
+    genre_rows: DataFrame, k: int = 10, drop: str = INVALID_TAG, counts: DataFrame | None = None
+) -> DataFrame:
     """``genre, shorts_pct, features_pct``: each class's ``k`` leading tag shares side by side.
 
     Shares are taken over all of a class's tag rows before the limit; a genre
     outside one class's top ``k`` has NULL there.  The rows are counted once per
-    (genre, class); both classes are ranked on that small table by windows
-    partitioned by class, and the kept shares are pivoted into two columns.
+    genre; both classes are ranked on that small table by windows partitioned by
+    class, and the kept shares are pivoted into two columns.  ``counts`` has the
+    rows' ``genre_short_counts``, if they are at hand.
     """
-    rows = inputs.tagged(genre_rows).filter(F.col("genre") != drop)
-    counts = rows.groupBy("is_short", "genre").agg(F.count(F.lit(1)).alias("_n"))
-    shares = counts.withColumn(
+    counts = genre_short_counts(genre_rows, drop) if counts is None else counts
+    classes = {True: F.col("n_short"), False: F.col("n") - F.col("n_short")}
+    classes = [F.struct(F.lit(short).alias("is_short"), n.alias("_n")) for short, n in classes.items()]
+    shares = counts.select("genre", F.inline(F.array(*classes))).filter(F.col("_n") > 0).withColumn(
         "_pct", F.lit(100.0) * F.col("_n") / F.sum("_n").over(Window.partitionBy("is_short"))
     )
     kept = top_k(shares, "_n", k, tie="genre", by=["is_short"])
@@ -56,16 +66,16 @@ def short_vs_feature_genres(genre_rows: DataFrame, k: int = 10, drop: str = INVA
     )
 
 
-def short_penetration(genre_rows: DataFrame, k: int = 15, drop: str = INVALID_TAG) -> DataFrame:
+def short_penetration(
+    genre_rows: DataFrame, k: int = 15, drop: str = INVALID_TAG, counts: DataFrame | None = None
+) -> DataFrame:
     """``genre, short_pct, is_majority``: short share within each of the ``k`` most common genres.
 
     One aggregation counts rows and shorts per genre; the top ``k`` are then
-    picked from that per-genre table, so the rows are read once.
+    picked from that per-genre table, so the rows are read once.  ``counts`` has
+    the rows' ``genre_short_counts``, if they are at hand.
     """
-    rows = inputs.tagged(genre_rows).filter(F.col("genre") != drop)
-    per_genre = rows.groupBy("genre").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_short")).alias("n_short")
-    )
-    top = top_k(per_genre, "n", k, tie="genre")
+    counts = genre_short_counts(genre_rows, drop) if counts is None else counts
+    top = top_k(counts, "n", k, tie="genre")
     short_pct = F.lit(100.0) * F.col("n_short") / F.col("n")
     return top.select("genre", short_pct.alias("short_pct"), (short_pct > 50).alias("is_majority"))

@@ -76,7 +76,7 @@ def test_published_reports_are_ordered_and_replaced_together(spark, odd_dir, mon
     assert jobs.published_report(spark, "top_genres").collect() == before
 
 
-def test_published_reports_read_the_smallest_table_with_their_lines(spark, odd_dir, monkeypatch):
+def test_published_reports_read_the_smallest_table_with_their_lines_or_shared_counts(spark, odd_dir, monkeypatch):
     folders = {"catalog": "catalog_for_reports", "genre_rows": "catalog_for_reports", "films": "films_for_reports", "popular": "popular_for_reports"}
     make, read, raw = reports.report_table, {}, read_film_titles(spark, odd_dir)
 
@@ -89,8 +89,8 @@ def test_published_reports_read_the_smallest_table_with_their_lines(spark, odd_d
     monkeypatch.setattr(reports, "report_table", noted)
     jobs.publish_reports(spark, odd_dir)
     for name, report in reports.REPORTS.items():
-        assert read[name] <= {folders[report.source]}
-        if report.source in ("films", "popular"):
+        assert read[name] <= ({folders[report.source]} if report.counts is None else set())
+        if report.source != "catalog":
             assert_same_rows(jobs.published_report(spark, name).collect(), make(name, raw).collect())
     assert set().union(*read.values()) == set(folders.values())
 
